@@ -58,10 +58,8 @@ def amount(c) -> Column:
     NULL, no match or more than 16 integer digits give 0.00.
     """
     digits = F.regexp_replace(F.regexp_extract(_col(c), AMOUNT_PATTERN, 1), "[^0-9]", "")
-    n = F.length(digits)
-    text = F.concat(digits.substr(F.lit(1), n - 2), F.lit("."), F.substring(digits, -2, 2))
-    value = F.when(n > 0, text.try_cast(MONEY))
-    return F.coalesce(value, F.lit(0).cast(MONEY))
+    text = F.regexp_replace(digits, "^([0-9]*)([0-9]{2})$", "$1.$2")
+    return F.coalesce(text.try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
 def _first_number(c: Column, pattern: str) -> Column:
@@ -71,7 +69,15 @@ def _first_number(c: Column, pattern: str) -> Column:
 def piece_count(c) -> Column:
     """Number before the first ``PCS`` (any case); 0 when absent or too big."""
     num = _first_number(_col(c), rf"(?i)([0-9]+){WS}*PCS")
-    return F.coalesce(F.when(num != "", num.try_cast("bigint")), F.lit(0).cast("bigint"))
+    return F.coalesce(num.try_cast("bigint"), F.lit(0).cast("bigint"))
+
+
+# Pricing-unit rules in order of precedence, as one anchored pattern whose
+# alternatives are tried in order: the first that applies captures the unit.
+_PER_RULE = rf"(?=.*?(?i:per){WS}*([0-9]+))"
+_AFTER_PRICE_RULE = rf"(?=.*?[0-9][,.][0-9]{{2}}{WS}+([0-9]+)(?!{NOT_WS}))"
+_BEFORE_BRL_RULE = rf"(?=.*?(?i:([0-9]+){WS}*BRL))"
+PRICE_UNIT_PATTERN = rf"(?s)^(?:{_PER_RULE}|{_AFTER_PRICE_RULE}|{_BEFORE_BRL_RULE})?.*$"
 
 
 def price_unit(c) -> Column:
@@ -83,23 +89,13 @@ def price_unit(c) -> Column:
     3. the number before the first ``BRL`` (any case);
     4. 1.
     """
-    s = _col(c)
-    per = _first_number(s, rf"(?i)per{WS}*([0-9]+)")
-    after_price = _first_number(s, rf"[0-9][,.][0-9]{{2}}{WS}+([0-9]+)(?!{NOT_WS})")
-    before_brl = _first_number(s, rf"(?i)([0-9]+){WS}*BRL")
-    return (
-        F.when(s.isNull(), F.lit(1).cast("bigint"))
-        .when(per != "", per.try_cast("bigint"))
-        .when(after_price != "", after_price.try_cast("bigint"))
-        .when(before_brl != "", before_brl.try_cast("bigint"))
-        .otherwise(F.lit(1).cast("bigint"))
-    )
+    unit = F.regexp_replace(_col(c), PRICE_UNIT_PATTERN, "$1$2$3")
+    return F.coalesce(unit.try_cast("bigint"), F.lit(1).cast("bigint"))
 
 
 def term_days(c) -> Column:
     """Number before the first ``DAYS`` (any case); NULL when absent or too big."""
-    num = _first_number(_col(c), rf"(?i)([0-9]+){WS}*DAYS")
-    return F.when(num != "", num.try_cast("int"))
+    return _first_number(_col(c), rf"(?i)([0-9]+){WS}*DAYS").try_cast("int")
 
 
 def date_tokens(c) -> Column:
@@ -196,6 +192,24 @@ def first_line(text, *conditions: str) -> Column:
     return F.when(line != "", line)
 
 
+def line_at(text, pos) -> Column:
+    """The whole line holding the character at 1-based ``pos`` (NULL if pos is 0)."""
+    t = _col(text)
+    head = F.substring_index(t.substr(F.lit(1), pos - 1), "\n", -1)
+    tail = F.substring_index(t.substr(pos, F.length(t)), "\n", 1)
+    return F.when(pos > 0, F.concat(head, tail))
+
+
+def first_line_with(text, literal: str) -> Column:
+    """First line containing ``literal``: the line of its first occurrence.
+
+    A plain substring search (no regular expression), since a literal
+    without line breaks is in the first line that contains it.
+    """
+    t = _col(text)
+    return line_at(t, F.instr(t, literal))
+
+
 def line_no_of(text, *conditions: str) -> Column:
     """1-based number of the first line satisfying all conditions, else NULL."""
     t = _col(text)

@@ -38,8 +38,10 @@ from orderlens.functions.text import (
     amount,
     date_tokens,
     first_line,
+    first_line_with,
     has,
     has_any,
+    line_at,
     line_no_of,
     line_where,
     parse_day_month_year,
@@ -119,14 +121,21 @@ def marker_columns(text: Column) -> dict[str, Column]:
 
 
 def site_columns(text: Column) -> dict[str, Column]:
-    """Site from the first line naming a site; ``named`` tells if one was found."""
-    line = first_line(text, has_any(SITE_A, SITE_B))
+    """Site from the first line naming a site; ``named`` tells if one was found.
+
+    The first line naming either site is the line of the earliest of the two
+    names, found with plain substring searches.
+    """
+    pos_a = F.instr(text, SITE_A)
+    pos_b = F.instr(text, SITE_B)
+    first = F.when(pos_a == 0, pos_b).when(pos_b == 0, pos_a).otherwise(F.least(pos_a, pos_b))
+    line = line_at(text, first)
     site = (
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(line.contains(SITE_A), F.lit(SITE_A))
+        .when(F.coalesce(line.contains(SITE_A), F.lit(False)), F.lit(SITE_A))
         .otherwise(F.lit(SITE_B))
     )
-    return {"site": site, "site_named": F.when(text.isNotNull(), line.isNotNull())}
+    return {"site": site, "site_named": first > 0}
 
 
 def order_code_columns(text: Column) -> dict[str, Column]:
@@ -234,7 +243,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.when(ct == CLOSED_ORDER, first_line(text, has("PCS"), MASKED_OR_DECIMAL)).alias(
             "_pcs_line"
         ),
-        F.when(is_amendment_type, first_line(text, has("END-DATE"))).alias("_end_line"),
+        F.when(is_amendment_type, first_line_with(text, "END-DATE")).alias("_end_line"),
         old_pos.alias("_old_pos"),
     )
 
@@ -273,9 +282,9 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         tokens.alias("_tokens"),
         F.when(terms, first_line(text, has("OLD"), DAYS_ANY_CASE)).alias("_old_days_line"),
         F.when(terms, first_line(text, has("NEW"), DAYS_ANY_CASE)).alias("_new_days_line"),
-        F.when(logistic, first_line(text, has("Transport"))).alias("_transport_line"),
-        F.when(logistic, first_line(text, has("Packaging"))).alias("_packaging_line"),
-        F.when(logistic, first_line(text, has("TOTAL"))).alias("_total_line"),
+        F.when(logistic, first_line_with(text, "Transport")).alias("_transport_line"),
+        F.when(logistic, first_line_with(text, "Packaging")).alias("_packaging_line"),
+        F.when(logistic, first_line_with(text, "TOTAL")).alias("_total_line"),
     )
 
     pcs = F.col("_pcs_line")
