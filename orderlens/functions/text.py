@@ -217,3 +217,8 @@ def line_no_of(text, *conditions: str) -> Column:
     before = t.substr(F.lit(1), pos - 1)
     newlines = F.length(before) - F.length(F.replace(before, F.lit("\n"), F.lit("")))
     return F.when(pos > 0, (newlines + 1).cast("int"))
+
+
+# White-space characters of ``WS`` without the brackets, for SQL engines
+# that take a character class (reference SQL in the plans).
+WS_CHARS = WS[1:-1]

@@ -100,16 +100,21 @@ def summary_view(records: DataFrame) -> DataFrame:
     """Every record in the summary columns; price_unit only for new/closed orders."""
     unit = F.when(F.col("change_type").isin(NEW_ORDER, CLOSED_ORDER), F.col("price_unit"))
     cols = [unit.alias("price_unit") if c == "price_unit" else F.col(c) for c in SUMMARY_COLUMNS]
-    return records_only(records).select("doc_id", "run_id", *cols)
+    return records_only(records).select("doc_id", "run_id", *cols, *_carried(records))
 
 
 def category_view(records: DataFrame, change_type: str) -> DataFrame:
     """Records of one type in that type's report columns."""
     return records.where(F.col("change_type") == change_type).select(
-        "doc_id", "run_id", *VIEW_COLUMNS[change_type]
+        "doc_id", "run_id", *VIEW_COLUMNS[change_type], *_carried(records)
     )
 
 
+def _carried(records: DataFrame) -> list[str]:
+    """Helper columns (``_`` prefix) travel with a view, e.g. sort keys for writers."""
+    return [c for c in records.columns if c.startswith("_")]
+
+
 def type_rank():
     """1-based rank of the document type in report order."""
     return F.array_position(F.array(*[F.lit(t) for t in TYPE_ORDER]), F.col("change_type")).cast("int")
@@ -137,7 +142,7 @@ def with_report_headers(view: DataFrame, change_type: str | None) -> DataFrame:
     amendment = change_type in (PRICE_CHANGE, LOGISTIC_COST, PAYMENT_TERMS)
     out = []
     for c in view.columns:
-        if c in ("doc_id", "run_id"):
+        if c in ("doc_id", "run_id") or c.startswith("_"):
             out.append(F.col(c))
         elif c == "price_unit" and amendment:
             out.append(F.col(c).alias(AMENDMENT_PRICE_UNIT_HEADER))

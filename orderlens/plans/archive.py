@@ -125,3 +125,16 @@ def run_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_notification_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status words and subject line of each run with items."""
     return run_ops.notification_status(run_items(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for ``ledger_conflicts``.
+LEDGER_CONFLICTS_SQL = """
+SELECT file_name,
+       count(DISTINCT (site, status)) AS placements,
+       count(DISTINCT run_id) AS runs,
+       count(*) AS row_count,
+       count(*) - count(DISTINCT (run_id, site, status, file_name, filed_at)) AS copies
+FROM archive_ledger
+GROUP BY file_name
+HAVING count(DISTINCT (site, status)) > 1 OR count(DISTINCT run_id) > 1
+"""

@@ -243,3 +243,12 @@ def report_order(spark: SparkSession, base_dir: str) -> DataFrame:
 def categories_present(spark: SparkSession, base_dir: str) -> DataFrame:
     """Document types present in each run."""
     return reports.categories_present(records(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) for ``document_part_codes``.
+DOCUMENT_PART_CODES_SQL = """
+SELECT doc_id,
+       split_part(file_name, '_', 1) AS part_code,
+       replace(split_part(file_name, '_', 1), ' ', '') AS part_code_compact
+FROM order_docs
+"""

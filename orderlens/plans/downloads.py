@@ -14,6 +14,7 @@ from orderlens.sources.inbox import decode_documents
 from orderlens.sources.listing import parse_listing as parse_pages
 from orderlens.sources.requests import cells_without_parts, load_part_requests as split_requests
 from orderlens.sources.tables import read_table
+from orderlens.functions.text import WS_CHARS
 
 
 def fetches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -226,3 +227,61 @@ def process_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     write_report_views(order_records(parsed), f"{out}/reports")
     write_runs(parsed.select("run_id", "folder", "status", "file_name", "fetch_seq"), f"{out}/routes")
     return parsed.select("file_name", "fetch_seq", "site", "order_code", "change_type", "reject_reason")
+
+
+# Reference SQL (DuckDB dialect).  ``_TRIM`` strips the same Unicode white
+# space as the jobs do.
+_TRIM = "regexp_replace(part_number, '^[" + WS_CHARS + "]+|[" + WS_CHARS + "]+$', '', 'g')"
+
+DOCUMENT_NAMES_SQL = f"""
+WITH f AS (SELECT fetch_seq, {_TRIM} AS p, order_label AS o FROM fetches)
+SELECT fetch_seq,
+       translate(p, '_/.', '   ') || '_' || replace(o, '_', '') || '.pdf' AS success_name,
+       replace(p, ' ', '_') || '_' || o || '.pdf (FALHA)' AS failure_name
+FROM f
+"""
+
+DOWNLOAD_OUTCOMES_SQL = f"""
+WITH f AS (
+  SELECT *, {_TRIM} AS p, coalesce(status_code BETWEEN 200 AND 299, false) AS is_ok FROM fetches
+)
+SELECT fetch_seq, run_id,
+       CASE WHEN is_ok THEN translate(p, '_/.', '   ') || '_' || replace(order_label, '_', '') || '.pdf'
+            ELSE replace(p, ' ', '_') || '_' || order_label || '.pdf (FALHA)' END AS file_name,
+       p AS part_number,
+       CASE WHEN is_ok THEN 'Sucesso'
+            ELSE 'Falha no download: ' || coalesce(error, 'Status Code: ' || coalesce(CAST(status_code AS VARCHAR), 'N/A'))
+       END AS status,
+       is_ok AS ok
+FROM f
+"""
+
+FETCH_RETRIES_SQL = f"""
+WITH f AS (
+  SELECT {_TRIM} AS part_number, order_label, fetch_seq,
+         coalesce(status_code BETWEEN 200 AND 299, false) AS is_ok
+  FROM fetches
+)
+SELECT part_number, order_label, count(*) AS attempts, count(*) FILTER (WHERE is_ok) AS successes,
+       min(fetch_seq) AS first_seq, max(fetch_seq) AS last_seq, arg_max(is_ok, fetch_seq) AS final_ok
+FROM f
+GROUP BY part_number, order_label
+HAVING count(*) >= 2
+"""
+
+REQUEST_CELLS_WITHOUT_PARTS_SQL = """
+SELECT row_id, run_id, row_no, cell, CASE WHEN cell IS NULL THEN 'null' ELSE 'blank' END AS reason
+FROM request_sheets
+WHERE cell IS NULL OR regexp_full_match(cell, '[,;""" + WS_CHARS + """]*')
+"""
+
+LAST_PDF_LINK_SQL = """
+SELECT part_number, order_label, link_pos, url, candidates
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY part_number, order_label ORDER BY link_pos DESC, link_id DESC) AS rn,
+         count(*) OVER (PARTITION BY part_number, order_label) AS candidates
+  FROM order_links
+  WHERE contains(link_text, 'Pedido em PDF')
+)
+WHERE rn = 1
+"""

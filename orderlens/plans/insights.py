@@ -92,3 +92,22 @@ def order_code_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.order_code_anomalies(parsed_docs(spark, base_dir))
 
 
+
+
+# Reference SQL (DuckDB dialect) for the duplicate reports.
+REPEATED_FILE_NAMES_SQL = """
+SELECT file_name, count(*) AS documents, count(DISTINCT run_id) AS runs, count(DISTINCT text) AS texts,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM order_docs
+GROUP BY file_name
+HAVING count(*) >= 2
+"""
+
+DUPLICATE_DOCUMENTS_SQL = """
+SELECT min(doc_id) AS first_doc_id, count(*) AS documents, count(DISTINCT file_name) AS file_names,
+       count(DISTINCT run_id) AS runs
+FROM order_docs
+WHERE text IS NOT NULL
+GROUP BY text
+HAVING count(*) >= 2
+"""

@@ -26,3 +26,37 @@ def decode_failures_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def inbox_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long each run's documents waited in the inbox."""
     return run_ops.inbox_arrival_lag(read_table(spark, base_dir, "order_docs"), read_table(spark, base_dir, "runs"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return; tables
+# are views named like the stored tables.
+RUN_ELAPSED_SQL = """
+SELECT run_id, routine,
+       CAST(floor(date_diff('microsecond', started_at, finished_at) / 1000000.0) AS BIGINT) AS elapsed_seconds,
+       finished_at IS NULL AS died,
+       stopped
+FROM runs
+"""
+
+DECODE_FAILURES_BY_RUN_SQL = """
+SELECT run_id,
+       count(*) AS documents,
+       count(*) FILTER (WHERE text IS NULL) AS undecodable,
+       CAST(count(*) FILTER (WHERE text IS NULL) AS DOUBLE) / count(*) AS share
+FROM order_docs
+WHERE run_id IS NOT NULL
+GROUP BY run_id
+"""
+
+NEXT_RUN_ID_SQL = "SELECT CAST(coalesce(max(run_id), 0) + 1 AS BIGINT) AS next_run_id FROM runs"
+
+INBOX_ARRIVAL_LAG_SQL = """
+WITH j AS (
+  SELECT d.run_id, d.received_at,
+         CAST(floor(date_diff('microsecond', d.received_at, r.started_at) / 60000000.0) AS BIGINT) AS lag
+  FROM order_docs d JOIN runs r ON d.run_id = r.run_id
+)
+SELECT run_id, count(*) AS documents, min(received_at) AS min_received_at, max(received_at) AS max_received_at,
+       max(lag) AS max_lag_minutes, count(*) FILTER (WHERE lag > 10080) AS late
+FROM j GROUP BY run_id
+"""

@@ -15,10 +15,27 @@ from orderlens.operators.reports import (
 )
 
 
-def write_runs(df: DataFrame, path: str, partition_cols=("run_id",), fmt: str = "parquet", **options) -> None:
-    """Write ``df`` replacing only the partitions present in it."""
+def write_runs(
+    df: DataFrame, path: str, partition_cols=("run_id",), fmt: str = "parquet", sort_cols=(), **options
+) -> None:
+    """Write ``df`` replacing only the partitions present in it.
+
+    Rows are clustered on the partition columns first, so each output
+    partition is written by one task (or a few when it is very large)
+    instead of one file per task and partition value.  Without ``sort_cols``
+    a rebalance does it: adaptive execution splits oversized partitions and
+    merges small ones.  With ``sort_cols`` the rows are range-partitioned on
+    all keys, so the files of one partition follow each other in key order.
+    """
+    if sort_cols:
+        keys = [*partition_cols, *sort_cols]
+        clustered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*sort_cols)
+    elif partition_cols:
+        clustered = df.hint("rebalance", *partition_cols)
+    else:
+        clustered = df
     (
-        df.write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy(*partition_cols)
@@ -32,36 +49,27 @@ def write_records(records: DataFrame, path: str) -> None:
     write_runs(records, path, ("run_id", "change_type"))
 
 
-def _in_report_order(view: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Range-partition by (run, type rank, file name, doc id) and sort inside.
-
-    Files of one run are then in report order one after the other, and a
-    very large run is spread over many writers instead of one.
-    """
-    keys = ["run_id", "_rank", "_file", "doc_id"]
-    return (
-        view.join(ranked, "doc_id")
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .drop("_rank", "_file")
-    )
-
-
 def write_report_views(records: DataFrame, path: str) -> None:
     """Per run: the summary report and one report per type present.
 
-    CSV with the report titles as header, one folder per sheet and run.
-    Runs with no records write nothing.
+    CSV with the report titles as header, one folder per sheet and run, rows
+    in report order (type order, file name, doc id).  Runs with no records
+    write nothing.
     """
-    recs = records.where(F.col("run_id").isNotNull() & F.col("change_type").isNotNull())
-    ranked = recs.select("doc_id", type_rank().alias("_rank"), F.col("file_name").alias("_file"))
-    views = [("SUMMARY", None, summary_view(recs))] + [
-        (t, t, category_view(recs, t)) for t in TYPE_ORDER
-    ]
+    recs = records.where(F.col("run_id").isNotNull() & F.col("change_type").isNotNull()).select(
+        "*", type_rank().alias("_rank"), F.col("file_name").alias("_file"), F.col("doc_id").alias("_doc")
+    )
+    views = [("SUMMARY", None, summary_view(recs))] + [(t, t, category_view(recs, t)) for t in TYPE_ORDER]
     for key, change_type, view in views:
-        titled = with_report_headers(view, change_type)
-        ordered = _in_report_order(titled, ranked).drop("doc_id")
-        write_runs(ordered, f"{path}/{SHEET_NAMES[key]}", ("run_id",), fmt="csv", header="true")
+        titled = with_report_headers(view, change_type).drop("doc_id")
+        write_runs(
+            titled,
+            f"{path}/{SHEET_NAMES[key]}",
+            ("run_id",),
+            fmt="csv",
+            sort_cols=("_rank", "_file", "_doc"),
+            header="true",
+        )
 
 
 def append_ledger(rows: DataFrame, path: str) -> None:
