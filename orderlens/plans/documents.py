@@ -192,7 +192,7 @@ def rejected_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     rejected = archive.rejected_documents(archive.route_documents(parsed_docs(spark, base_dir)))
     path = job_dir(spark, "quarantine", base_dir)
     write_quarantine(rejected, path)
-    return spark.read.parquet(path).select("doc_id", "run_id", "file_name", "reject_reason", "folder", "status")
+    return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 
 
 def summary_view(spark: SparkSession, base_dir: str) -> DataFrame:
