@@ -292,15 +292,24 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     old_line = F.col("_old_line")
     new_line = F.col("_new_line")
     total_line = F.col("_total_line")
-    transport = amount(F.col("_transport_line"))
-    packaging = amount(F.col("_packaging_line"))
-    stated = amount(total_line)
+    price_types = ct.isin(PRICE_CHANGE, PAYMENT_TERMS)
+    # Amounts of the anchor lines, each computed once and reused below.
+    amounts = stage6.select(
+        "*",
+        F.when(logistic, amount(F.col("_transport_line"))).alias("_transport_amt"),
+        F.when(logistic, amount(F.col("_packaging_line"))).alias("_packaging_amt"),
+        F.when(logistic, amount(total_line)).alias("_stated_amt"),
+        F.when(logistic | price_types, amount(old_line)).alias("_old_amt"),
+        F.when(logistic | price_types, amount(new_line)).alias("_new_amt"),
+    )
+    transport = F.col("_transport_amt")
+    packaging = F.col("_packaging_amt")
+    stated = F.col("_stated_amt")
     derived_base = (stated - transport - packaging).try_cast(MONEY)
     use_lines = text.contains("PRICE CHANGE") | text.contains("PRICE ADJUSTMENT")
     use_lines = use_lines & old_line.isNotNull() & new_line.isNotNull()
-    price_types = ct.isin(PRICE_CHANGE, PAYMENT_TERMS)
 
-    stage7 = stage6.select(
+    stage7 = amounts.select(
         "*",
         F.when((ct == CLOSED_ORDER) & pcs.isNotNull(), piece_count(pcs)).alias("quantity"),
         F.when((ct == CLOSED_ORDER) & pcs.isNotNull(), amount(pcs))
@@ -314,12 +323,12 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.get(F.col("_tokens"), 0).alias("change_date"),
         F.get(F.col("_tokens"), 1).alias("old_end_date"),
         F.get(F.col("_tokens"), 2).alias("new_end_date"),
-        F.when(price_types, amount(old_line)).alias("old_price"),
-        F.when(price_types, amount(new_line)).alias("new_price"),
+        F.when(price_types, F.col("_old_amt")).alias("old_price"),
+        F.when(price_types, F.col("_new_amt")).alias("new_price"),
         F.when(terms, term_days(F.col("_old_days_line"))).alias("old_term_days"),
         F.when(terms, term_days(F.col("_new_days_line"))).alias("new_term_days"),
-        F.when(logistic, F.when(use_lines, amount(old_line)).otherwise(derived_base)).alias("old_base"),
-        F.when(logistic, F.when(use_lines, amount(new_line)).otherwise(derived_base)).alias("new_base"),
+        F.when(logistic, F.when(use_lines, F.col("_old_amt")).otherwise(derived_base)).alias("old_base"),
+        F.when(logistic, F.when(use_lines, F.col("_new_amt")).otherwise(derived_base)).alias("new_base"),
         F.when(logistic, transport).alias("transport"),
         F.when(logistic, packaging).alias("packaging"),
         F.when(logistic, stated).alias("stated_total"),
