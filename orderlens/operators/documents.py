@@ -390,3 +390,18 @@ def route_columns() -> dict[str, Column]:
         F.lit("Nao Processados")
     )
     return {"folder": folder, "status": status}
+
+
+def where_derived(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Filter parsed documents on derived columns without re-deriving them.
+
+    Catalyst normally pushes a filter below the projections that define its
+    columns and substitutes their definitions, so a test on ``change_type``
+    or ``totals_match`` would run the whole rule tree a second time (and can
+    outgrow the JVM's method size in generated code).  A projection holding
+    a nondeterministic column is never crossed by predicate push-down, so
+    the filter below tests the values already computed.  The extra column
+    is a constant-true test and is dropped right after.
+    """
+    fenced = parsed.withColumn("_fence", F.rand(0))
+    return fenced.where(condition & (F.col("_fence") >= 0)).drop("_fence")

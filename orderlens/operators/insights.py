@@ -15,6 +15,7 @@ from orderlens.operators.documents import (
     NEW_ORDER,
     PAYMENT_TERMS,
     PRICE_CHANGE,
+    where_derived,
 )
 from orderlens.operators.ordering import number_within_groups
 
@@ -47,12 +48,14 @@ def current_order_state(records: DataFrame) -> DataFrame:
 
 
 def records_with_code(records: DataFrame) -> DataFrame:
-    return records.where(F.col("change_type").isNotNull() & F.col("order_code").isNotNull())
+    return where_derived(records, F.col("change_type").isNotNull() & F.col("order_code").isNotNull())
 
 
 def price_change_history(records: DataFrame) -> DataFrame:
     """Each order's price changes in arrival order, with the relative change."""
-    changes = records_with_code(records).where(F.col("change_type") == PRICE_CHANGE)
+    changes = where_derived(
+        records, (F.col("change_type") == PRICE_CHANGE) & F.col("order_code").isNotNull()
+    )
     pct = F.when(
         F.col("old_price") != 0,
         ((F.col("new_price") - F.col("old_price")) / F.col("old_price")).cast("double") * 100.0,
@@ -118,9 +121,8 @@ def duplicate_documents(docs: DataFrame) -> DataFrame:
 
 def validity_extensions(dated: DataFrame) -> DataFrame:
     """Days each amendment moves the validity end (negative when shortened)."""
-    return dated.where(
-        F.col("old_end_date_parsed").isNotNull() & F.col("new_end_date_parsed").isNotNull()
-    ).select(
+    both = F.col("old_end_date_parsed").isNotNull() & F.col("new_end_date_parsed").isNotNull()
+    return where_derived(dated, both).select(
         "doc_id",
         "order_code",
         "change_type",
@@ -138,7 +140,7 @@ def payment_term_shifts(terms: DataFrame) -> DataFrame:
 def approx_distinct_parts_by_site(records: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Distinct parts per site by HyperLogLog++ (relative error ``rsd``), exact counts."""
     return (
-        records.where(F.col("change_type").isNotNull())
+        where_derived(records, F.col("change_type").isNotNull())
         .groupBy("site")
         .agg(
             F.approx_count_distinct("part_code", rsd).alias("parts"),
@@ -197,7 +199,7 @@ def top_parts_by_documents(records: DataFrame, k: int = 10) -> DataFrame:
 
 def unresolved_sites(parsed: DataFrame) -> DataFrame:
     """Documents naming no site, which therefore default to the second site."""
-    return parsed.where(F.col("text").isNotNull() & ~F.col("site_named")).select(
+    return where_derived(parsed, F.col("text").isNotNull() & ~F.col("site_named")).select(
         "doc_id", "run_id", "file_name", "change_type", "reject_reason"
     )
 

@@ -19,6 +19,7 @@ from orderlens.operators.documents import (
     PRICE_CHANGE,
     TYPE_ORDER,
     VALIDITY_CHANGE,
+    where_derived,
 )
 from orderlens.operators.ordering import number_within_groups
 
@@ -93,7 +94,7 @@ AMENDMENT_PRICE_UNIT_HEADER = "Preço por peça"
 
 
 def records_only(records: DataFrame) -> DataFrame:
-    return records.where(F.col("change_type").isNotNull())
+    return where_derived(records, F.col("change_type").isNotNull())
 
 
 def summary_view(records: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def summary_view(records: DataFrame) -> DataFrame:
 
 def category_view(records: DataFrame, change_type: str) -> DataFrame:
     """Records of one type in that type's report columns."""
-    return records.where(F.col("change_type") == change_type).select(
+    return where_derived(records, F.col("change_type") == change_type).select(
         "doc_id", "run_id", *VIEW_COLUMNS[change_type], *_carried(records)
     )
 

@@ -19,6 +19,7 @@ from orderlens.operators.documents import (
     marker_columns,
     order_records,
     parse_documents,
+    where_derived,
     with_parsed_dates,
 )
 from orderlens.session import job_dir
@@ -104,7 +105,7 @@ def classify_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _of_type(spark, base_dir, *types):
-    return parsed_docs(spark, base_dir).where(F.col("change_type").isin(*types))
+    return where_derived(parsed_docs(spark, base_dir), F.col("change_type").isin(*types))
 
 
 def closed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,11 +171,10 @@ def reconcile_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def logistic_total_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic-cost amendments whose stated total differs from its parts, and by how much."""
-    return (
-        _of_type(spark, base_dir, LOGISTIC_COST)
-        .where(~F.col("totals_match"))
-        .select("doc_id", "run_id", "file_name", "order_code", "stated_total", "computed_total", _difference())
+    mismatches = where_derived(
+        parsed_docs(spark, base_dir), (F.col("change_type") == LOGISTIC_COST) & ~F.col("totals_match")
     )
+    return mismatches.select("doc_id", "run_id", "file_name", "order_code", "stated_total", "computed_total", _difference())
 
 
 def extract_order_records(spark: SparkSession, base_dir: str) -> DataFrame:

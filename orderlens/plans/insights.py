@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import insights
-from orderlens.operators.documents import PAYMENT_TERMS, order_records, with_parsed_dates
+from orderlens.operators.documents import PAYMENT_TERMS, order_records, where_derived, with_parsed_dates
 from orderlens.plans.documents import parsed_docs
 from orderlens.session import job_dir
 from orderlens.sources.tables import read_table
@@ -50,15 +50,13 @@ def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validity_extensions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days each amendment moves an order's validity end."""
-    dated = with_parsed_dates(order_records(parsed_docs(spark, base_dir))).where(
-        F.col("change_type").isNotNull()
-    )
+    dated = with_parsed_dates(order_records(parsed_docs(spark, base_dir)))
     return insights.validity_extensions(dated)
 
 
 def payment_term_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payment-terms amendments per (old, new) term."""
-    terms = order_records(parsed_docs(spark, base_dir)).where(F.col("change_type") == PAYMENT_TERMS)
+    terms = where_derived(order_records(parsed_docs(spark, base_dir)), F.col("change_type") == PAYMENT_TERMS)
     return insights.payment_term_shifts(terms)
 
 
