@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,9 @@ def write_report_views(records: DataFrame, path: str) -> None:
         "*", type_rank().alias("_rank"), F.col("file_name").alias("_file"), F.col("doc_id").alias("_doc")
     )
     views = [("SUMMARY", None, summary_view(recs))] + [(t, t, category_view(recs, t)) for t in TYPE_ORDER]
-    for key, change_type, view in views:
+
+    def write(view_spec) -> None:
+        key, change_type, view = view_spec
         titled = with_report_headers(view, change_type).drop("doc_id")
         write_runs(
             titled,
@@ -71,6 +75,11 @@ def write_report_views(records: DataFrame, path: str) -> None:
             header="true",
         )
 
+    # The views are independent jobs; running them side by side overlaps
+    # their per-partition commits, which dominate when runs are many.
+    with ThreadPoolExecutor(max_workers=len(views)) as pool:
+        list(pool.map(write, views))
+
 
 def append_ledger(rows: DataFrame, path: str) -> None:
     """Add a run's newly filed routes; rewriting the same run replaces them."""
