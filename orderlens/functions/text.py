@@ -220,5 +220,5 @@ def line_no_of(text, *conditions: str) -> Column:
 
 
 # White-space characters of ``WS`` without the brackets, for SQL engines
-# that take a character class (reference SQL in the plans).
+# that take a character class (expected-result SQL in the plans).
 WS_CHARS = WS[1:-1]

@@ -127,7 +127,7 @@ def run_notification_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ops.notification_status(run_items(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) for ``ledger_conflicts``.
+# Expected-result SQL (DuckDB dialect) for ``ledger_conflicts``.
 LEDGER_CONFLICTS_SQL = """
 SELECT file_name,
        count(DISTINCT (site, status)) AS placements,

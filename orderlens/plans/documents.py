@@ -245,7 +245,7 @@ def categories_present(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.categories_present(records(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) for ``document_part_codes``.
+# Expected-result SQL (DuckDB dialect) for ``document_part_codes``.
 DOCUMENT_PART_CODES_SQL = """
 SELECT doc_id,
        split_part(file_name, '_', 1) AS part_code,

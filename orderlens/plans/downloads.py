@@ -229,7 +229,7 @@ def process_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.select("file_name", "fetch_seq", "site", "order_code", "change_type", "reject_reason")
 
 
-# Reference SQL (DuckDB dialect).  ``_TRIM`` strips the same Unicode white
+# Expected-result SQL (DuckDB dialect).  ``_TRIM`` strips the same Unicode white
 # space as the jobs do.
 _TRIM = "regexp_replace(part_number, '^[" + WS_CHARS + "]+|[" + WS_CHARS + "]+$', '', 'g')"
 

@@ -92,7 +92,7 @@ def order_code_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the duplicate reports.
+# Expected-result SQL (DuckDB dialect) for the duplicate reports.
 REPEATED_FILE_NAMES_SQL = """
 SELECT file_name, count(*) AS documents, count(DISTINCT run_id) AS runs, count(DISTINCT text) AS texts,
        min(received_at) AS first_received_at, max(received_at) AS last_received_at

@@ -28,7 +28,7 @@ def inbox_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ops.inbox_arrival_lag(read_table(spark, base_dir, "order_docs"), read_table(spark, base_dir, "runs"))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return; tables
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return; tables
 # are views named like the stored tables.
 RUN_ELAPSED_SQL = """
 SELECT run_id, routine,

@@ -1,4 +1,4 @@
-"""Jobs with reference SQL agree with DuckDB over the same stored tables."""
+"""Jobs with expected-result SQL agree with DuckDB over the same stored tables."""
 
 import os
 from decimal import Decimal
