@@ -56,10 +56,9 @@ def price_change_history(records: DataFrame) -> DataFrame:
     changes = where_derived(
         records, (F.col("change_type") == PRICE_CHANGE) & F.col("order_code").isNotNull()
     )
-    pct = F.when(
-        F.col("old_price") != 0,
-        ((F.col("new_price") - F.col("old_price")) / F.col("old_price")).cast("double") * 100.0,
-    )
+    old = F.col("old_price").cast("double")
+    new = F.col("new_price").cast("double")
+    pct = F.when(F.col("old_price") != 0, (new - old) / old * 100.0)
     base = changes.select(
         "doc_id", "order_code", "received_at", "old_price", "new_price", pct.alias("change_pct")
     )

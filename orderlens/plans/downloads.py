@@ -285,3 +285,51 @@ FROM (
 )
 WHERE rn = 1
 """
+
+_OUTCOMES_CTE = f"""
+WITH o AS (
+  SELECT fetch_seq, run_id, order_label, content, {_TRIM} AS part_number,
+         coalesce(status_code BETWEEN 200 AND 299, false) AS is_ok, status_code, error
+  FROM fetches
+), n AS (
+  SELECT *,
+         CASE WHEN is_ok THEN translate(part_number, '_/.', '   ') || '_' || replace(order_label, '_', '') || '.pdf'
+              ELSE replace(part_number, ' ', '_') || '_' || order_label || '.pdf (FALHA)' END AS file_name,
+         coalesce(error, 'Status Code: ' || coalesce(CAST(status_code AS VARCHAR), 'N/A')) AS reason
+  FROM o
+)
+"""
+
+LATEST_DOWNLOADS_SQL = _OUTCOMES_CTE + """
+SELECT fetch_seq, file_name, fetch_seq = max(fetch_seq) OVER (PARTITION BY file_name) AS kept
+FROM n WHERE is_ok
+"""
+
+STORE_DOWNLOADS_SQL = _OUTCOMES_CTE + """
+SELECT file_name, fetch_seq, content
+FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY fetch_seq DESC) AS rn FROM n WHERE is_ok)
+WHERE rn = 1
+"""
+
+EMPTY_DOWNLOADS_SQL = _OUTCOMES_CTE + """
+SELECT fetch_seq, run_id, file_name, kept
+FROM (SELECT *, fetch_seq = max(fetch_seq) OVER (PARTITION BY file_name) AS kept FROM n WHERE is_ok)
+WHERE octet_length(content) = 0
+"""
+
+DOWNLOAD_FAILURE_REASONS_SQL = _OUTCOMES_CTE + """
+SELECT run_id, reason, count(*) AS failures, count(DISTINCT (part_number, order_label)) AS orders
+FROM n WHERE NOT is_ok
+GROUP BY run_id, reason
+"""
+
+LOAD_PART_REQUESTS_SQL = f"""
+WITH pieces AS (
+  SELECT row_id, run_id, pos,
+         regexp_replace(parts[pos], '^[{WS_CHARS}]+|[{WS_CHARS}]+$', '', 'g') AS part_number
+  FROM (SELECT row_id, run_id, string_split_regex(cell, '[,;]') AS parts FROM request_sheets WHERE cell IS NOT NULL),
+       LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS pos)
+)
+SELECT row_id, run_id, CAST(row_number() OVER (PARTITION BY row_id ORDER BY pos) AS INTEGER) AS item_pos, part_number
+FROM pieces WHERE part_number <> ''
+"""

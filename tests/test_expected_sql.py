@@ -22,6 +22,11 @@ CASES = [
     (downloads.fetch_retries, downloads.FETCH_RETRIES_SQL),
     (downloads.request_cells_without_parts, downloads.REQUEST_CELLS_WITHOUT_PARTS_SQL),
     (downloads.last_pdf_link, downloads.LAST_PDF_LINK_SQL),
+    (downloads.latest_downloads, downloads.LATEST_DOWNLOADS_SQL),
+    (downloads.store_downloads, downloads.STORE_DOWNLOADS_SQL),
+    (downloads.empty_downloads, downloads.EMPTY_DOWNLOADS_SQL),
+    (downloads.download_failure_reasons, downloads.DOWNLOAD_FAILURE_REASONS_SQL),
+    (downloads.load_part_requests, downloads.LOAD_PART_REQUESTS_SQL),
 ]
 TABLES = ["order_docs", "archive_ledger", "fetches", "request_sheets", "order_links", "runs"]
 
@@ -31,6 +36,8 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     return v
 
 
