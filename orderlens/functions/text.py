@@ -98,12 +98,18 @@ def term_days(c) -> Column:
     return _first_number(_col(c), rf"(?i)([0-9]+){WS}*DAYS").try_cast("int")
 
 
+_TOKEN_SEPARATOR = "\u0001"
+
+
 def date_tokens(c) -> Column:
-    """Every ``dd.mm.yy[yy]`` token, left to right, with dots turned into slashes."""
-    return F.transform(
-        F.regexp_extract_all(_col(c), F.lit(DATE_PATTERN), 0),
-        lambda t: F.translate(t, ".", "/"),
-    )
+    """Every ``dd.mm.yy[yy]`` token, left to right, with dots turned into slashes.
+
+    Written without lambda functions (join, translate, split) so that it is
+    compiled with the rest of the stage.
+    """
+    found = F.regexp_extract_all(_col(c), F.lit(DATE_PATTERN), 0)
+    slashed = F.split(F.translate(F.array_join(found, _TOKEN_SEPARATOR), ".", "/"), _TOKEN_SEPARATOR, -1)
+    return F.when(F.size(found) > 0, slashed).when(found.isNotNull(), F.array().cast("array<string>"))
 
 
 def parse_day_month_year(c) -> Column:
@@ -148,9 +154,13 @@ def failure_name(part, order) -> Column:
 
 
 def split_items(c) -> Column:
-    """Split a cell at ``,`` and ``;``, trim each item, drop empty items."""
-    pieces = F.transform(F.split(_col(c), "[,;]", -1), strip_ws)
-    return F.filter(pieces, lambda x: x != "")
+    """Split a cell at ``,`` and ``;``, trim each item, drop empty items.
+
+    One pattern finds every trimmed, non-empty item: it starts and ends with
+    a character that is neither a separator nor white space.
+    """
+    edge = "[^,;" + WS[1:]
+    return F.regexp_extract_all(_col(c), F.lit(f"{edge}(?:[^,;]*{edge})?"), 0)
 
 
 # ---------------------------------------------------------------------------

@@ -76,8 +76,11 @@ def utf8_pages_text(content: Column) -> Column:
     valid UTF-8 or no page is kept.
     """
     s = content.cast("string")
-    pages = F.filter(F.split(s, "\u000c", -1), lambda p: p != "")
-    return F.when(F.is_valid_utf8(s) & (F.size(pages) > 0), F.array_join(pages, "\n"))
+    # Dropping empty pages = trimming form feeds at both ends and joining
+    # runs of them into one line break.
+    trimmed = F.regexp_replace(s, "^\u000c+|\u000c+\\z", "")
+    text = F.regexp_replace(trimmed, "\u000c+", "\n")
+    return F.when(F.is_valid_utf8(s) & (text != ""), text)
 
 
 def _python_decoder_column(content: Column, decoder: PageDecoder) -> Column:

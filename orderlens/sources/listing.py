@@ -18,10 +18,12 @@ from orderlens.functions.text import order_label, strip_ws
 TABLE_PATTERN = (
     r"(?is)<table\b[^>]*\bclass\s*=\s*[\"'][^\"']*table-results[^\"']*[\"'][^>]*>(.*?)</table>"
 )
-ROW_PATTERN = r"(?is)<tr\b[^>]*>(.*?)</tr>"
+# A row that holds a link inside one of its cells.
+LINKED_ROW_PATTERN = (
+    r"(?is)<tr\b[^>]*>((?:(?!</tr>).)*?<td\b[^>]*>(?:(?!</td>|</tr>).)*?<a\b(?:(?!</tr>).)*?)</tr>"
+)
 CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)</td>"
 LINK_PATTERN = r"(?is)<a\b[^>]*>(.*?)</a>"
-ROW_WITH_LINK = r"(?is)<td\b[^>]*>(?:(?!</td>).)*?<a\b"
 
 # HTML entities decoded in cell text: name or number, and its character.
 ENTITIES = [
@@ -52,7 +54,7 @@ def parse_listing(pages: DataFrame) -> DataFrame:
     counts once.
     """
     table = F.regexp_extract("html", TABLE_PATTERN, 1)
-    rows = F.filter(F.regexp_extract_all(table, F.lit(ROW_PATTERN), 1), lambda r: r.rlike(ROW_WITH_LINK))
+    rows = F.regexp_extract_all(table, F.lit(LINKED_ROW_PATTERN), 1)
     exploded = pages.select(
         "search_id",
         "run_id",
