@@ -49,6 +49,7 @@ from orderlens.functions.text import (
     price_unit,
     term_days,
 )
+from orderlens.rules import DEFAULT_RULES, Rules
 
 # Document types, in report order.
 NEW_ORDER = "NEW_ORDER"
@@ -76,8 +77,7 @@ NO_OPEN_LINE = "no_open_line"
 
 # Plant sites named in documents; a document naming neither goes to the
 # second one.
-SITE_A = "LocationA"
-SITE_B = "LocationB"
+SITE_A, SITE_B = DEFAULT_RULES.sites
 
 # Order code: the code on the line after "Order No." (white space, even line
 # breaks, may sit inside it), else any letter + 2 digits + 6 digits.
@@ -85,14 +85,27 @@ ORDER_PATTERN = rf"Order No\.{WS}*\n{WS}*([A-Z]{WS}*[0-9]+{WS}*[0-9]+)"
 ORDER_ANY_PATTERN = rf"([A-Z]{WS}*[0-9]{{2}}{WS}*[0-9]{{6}})"
 
 # Line conditions (regex fragments for ``first_line``).
-PRICED = has_any("BRL", "****")
-BRL_OR_DECIMAL = f"(?:BRL|{DECIMAL_PATTERN})"
-MASKED_OR_DECIMAL = rf"(?:\*\*\*\*|{DECIMAL_PATTERN})"
 COMMA_AMOUNT = f"(?:{COMMA_AMOUNT_PATTERN})"
 DAYS_ANY_CASE = "(?iu:DAYS)"
 
-# How many lines after the old-value line may hold the new-value line.
-NEW_LINE_REACH = 4
+
+def _priced(rules: Rules) -> str:
+    return has_any(rules.currency, rules.masked)
+
+
+def _currency_or_decimal(rules: Rules) -> str:
+    return f"(?:{has(rules.currency)}|{DECIMAL_PATTERN})"
+
+
+def _masked_or_decimal(rules: Rules) -> str:
+    return f"(?:{has(rules.masked)}|{DECIMAL_PATTERN})"
+
+
+def _price_update(text: Column, rules: Rules) -> Column:
+    cond = F.lit(False)
+    for keyword in rules.price_updates:
+        cond = cond | text.contains(keyword)
+    return cond
 
 
 def document_lines(docs: DataFrame, keep=("doc_id",)) -> DataFrame:
@@ -107,33 +120,34 @@ def document_lines(docs: DataFrame, keep=("doc_id",)) -> DataFrame:
     ).withColumn("line_no", (F.col("line_no") + 1).cast("int"))
 
 
-def marker_columns(text: Column) -> dict[str, Column]:
+def marker_columns(text: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Keyword flags that decide the document type (case-sensitive unless noted)."""
     return {
-        "amendment": text.contains("Amendment"),
-        "price_update": text.contains("PRICE CHANGE") | text.contains("PRICE ADJUSTMENT"),
-        "cancellation": F.upper(text).contains("CANCELLATION"),
-        "logistics": text.contains("LOGISTIC COSTS"),
-        "terms": text.contains("TERMS OF PAYMENT"),
-        "end_date": text.contains("END-DATE"),
-        "open_line": first_line(text, has("OPEN"), BRL_OR_DECIMAL).isNotNull(),
+        "amendment": text.contains(rules.amendment),
+        "price_update": _price_update(text, rules),
+        "cancellation": F.upper(text).contains(rules.cancellation.upper()),
+        "logistics": text.contains(rules.logistics),
+        "terms": text.contains(rules.terms),
+        "end_date": text.contains(rules.end_date),
+        "open_line": first_line(text, has(rules.open), _currency_or_decimal(rules)).isNotNull(),
     }
 
 
-def site_columns(text: Column) -> dict[str, Column]:
+def site_columns(text: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Site from the first line naming a site; ``named`` tells if one was found.
 
     The first line naming either site is the line of the earliest of the two
     names, found with plain substring searches.
     """
-    pos_a = F.instr(text, SITE_A)
-    pos_b = F.instr(text, SITE_B)
+    site_a, site_b = rules.sites
+    pos_a = F.instr(text, site_a)
+    pos_b = F.instr(text, site_b)
     first = F.when(pos_a == 0, pos_b).when(pos_b == 0, pos_a).otherwise(F.least(pos_a, pos_b))
     line = line_at(text, first)
     site = (
         F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(F.coalesce(line.contains(SITE_A), F.lit(False)), F.lit(SITE_A))
-        .otherwise(F.lit(SITE_B))
+        .when(F.coalesce(line.contains(site_a), F.lit(False)), F.lit(site_a))
+        .otherwise(F.lit(site_b))
     )
     return {"site": site, "site_named": first > 0}
 
@@ -161,7 +175,7 @@ def _line_no_at(text: Column, pos: Column) -> Column:
     return (F.length(before) - F.length(F.replace(before, F.lit("\n"), F.lit(""))) + 1).cast("int")
 
 
-def _new_line_after(text: Column, old_pos: Column) -> tuple[Column, Column]:
+def _new_line_after(text: Column, old_pos: Column, rules: Rules) -> tuple[Column, Column]:
     """Text and line offset of the first priced NEW line among the next lines.
 
     ``old_pos`` is the 1-based character position where the old line starts.
@@ -170,8 +184,8 @@ def _new_line_after(text: Column, old_pos: Column) -> tuple[Column, Column]:
     """
     rest = text.substr(old_pos, F.length(text))
     pattern = (
-        rf"\A[^\n]*((?:\n[^\n]*){{0,{NEW_LINE_REACH - 1}}}?)\n"
-        rf"(?=[^\n]*{has('NEW')})(?=[^\n]*{PRICED})([^\n]*)"
+        rf"\A[^\n]*((?:\n[^\n]*){{0,{rules.new_line_reach - 1}}}?)\n"
+        rf"(?=[^\n]*{has(rules.new)})(?=[^\n]*{_priced(rules)})([^\n]*)"
     )
     line = F.regexp_extract(rest, pattern, 2)
     skipped = F.regexp_extract(rest, pattern, 1)
@@ -180,32 +194,34 @@ def _new_line_after(text: Column, old_pos: Column) -> tuple[Column, Column]:
     return F.when(found, line), F.when(found, gap)
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
+def parse_documents(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add markers, site, codes, type, rejection and typed fields to documents.
 
     Input needs ``text`` and ``file_name``; every other column is carried.
-    Helper columns start with ``_``.
+    Helper columns start with ``_``.  ``rules`` names the keywords.
     """
     text = F.col("text")
     has_text = text.isNotNull()
 
     stage1 = docs.select(
         "*",
-        *[c.alias(n) for n, c in site_columns(text).items()],
+        *[c.alias(n) for n, c in site_columns(text, rules).items()],
         *[c.alias(n) for n, c in order_code_columns(text).items()],
         *[c.alias(n) for n, c in part_code_columns(F.col("file_name")).items()],
-        text.contains("Amendment").alias("_amendment"),
-        F.upper(text).contains("CANCELLATION").alias("_cancellation"),
+        text.contains(rules.amendment).alias("_amendment"),
+        F.upper(text).contains(rules.cancellation.upper()).alias("_cancellation"),
     )
 
     code = F.col("order_code")
-    closed = code.startswith("P") | code.startswith("F")
+    closed = F.lit(False)
+    for prefix in rules.closed_prefixes:
+        closed = closed | code.startswith(prefix)
     amendment = F.col("_amendment")
     stage2 = stage1.withColumn(
         "_open_line",
         F.when(
             has_text & ~F.col("_cancellation") & ~F.coalesce(closed, F.lit(False)) & ~amendment,
-            first_line(text, has("OPEN"), BRL_OR_DECIMAL),
+            first_line(text, has(rules.open), _currency_or_decimal(rules)),
         ),
     )
 
@@ -213,13 +229,10 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.when(~has_text, F.lit(None))
         .when(F.col("_cancellation"), F.lit(CANCELLATION))
         .when(F.coalesce(closed, F.lit(False)), F.lit(CLOSED_ORDER))
-        .when(amendment & text.contains("LOGISTIC COSTS"), F.lit(LOGISTIC_COST))
-        .when(amendment & text.contains("TERMS OF PAYMENT"), F.lit(PAYMENT_TERMS))
-        .when(
-            amendment & (text.contains("PRICE CHANGE") | text.contains("PRICE ADJUSTMENT")),
-            F.lit(PRICE_CHANGE),
-        )
-        .when(amendment & text.contains("END-DATE"), F.lit(VALIDITY_CHANGE))
+        .when(amendment & text.contains(rules.logistics), F.lit(LOGISTIC_COST))
+        .when(amendment & text.contains(rules.terms), F.lit(PAYMENT_TERMS))
+        .when(amendment & _price_update(text, rules), F.lit(PRICE_CHANGE))
+        .when(amendment & text.contains(rules.end_date), F.lit(VALIDITY_CHANGE))
         .when(amendment, F.lit(None))
         .when(F.col("_open_line").isNotNull(), F.lit(NEW_ORDER))
         .otherwise(F.lit(None))
@@ -236,19 +249,19 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
     ct = F.col("change_type")
     is_amendment_type = ct.isin(*AMENDMENT_TYPES)
-    priced_old = line_where(has("OLD"), PRICED)
+    priced_old = line_where(has(rules.old), _priced(rules))
     old_pos = F.when(is_amendment_type, F.regexp_instr(text, F.lit(priced_old)))
     stage4 = stage3.select(
         "*",
-        F.when(ct == CLOSED_ORDER, first_line(text, has("PCS"), MASKED_OR_DECIMAL)).alias(
+        F.when(ct == CLOSED_ORDER, first_line(text, has(rules.pieces), _masked_or_decimal(rules))).alias(
             "_pcs_line"
         ),
-        F.when(is_amendment_type, first_line_with(text, "END-DATE")).alias("_end_line"),
+        F.when(is_amendment_type, first_line_with(text, rules.end_date)).alias("_end_line"),
         old_pos.alias("_old_pos"),
     )
 
     old_pos = F.col("_old_pos")
-    near_line, near_gap = _new_line_after(text, old_pos)
+    near_line, near_gap = _new_line_after(text, old_pos, rules)
     priced_old_line = F.when(
         old_pos > 0, F.regexp_extract(text.substr(old_pos, F.length(text)), r"\A([^\n]*)", 1)
     )
@@ -262,14 +275,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     )
 
     fallback_ok = is_amendment_type
-    old_fb = F.when(fallback_ok & F.col("_priced_old").isNull(), first_line(text, has("OLD"), COMMA_AMOUNT))
-    old_fb_no = F.when(
-        fallback_ok & F.col("_priced_old").isNull(), line_no_of(text, has("OLD"), COMMA_AMOUNT)
-    )
-    new_fb = F.when(fallback_ok & F.col("_near_new").isNull(), first_line(text, has("NEW"), COMMA_AMOUNT))
-    new_fb_no = F.when(
-        fallback_ok & F.col("_near_new").isNull(), line_no_of(text, has("NEW"), COMMA_AMOUNT)
-    )
+    old_kw, new_kw = has(rules.old), has(rules.new)
+    old_fb = F.when(fallback_ok & F.col("_priced_old").isNull(), first_line(text, old_kw, COMMA_AMOUNT))
+    old_fb_no = F.when(fallback_ok & F.col("_priced_old").isNull(), line_no_of(text, old_kw, COMMA_AMOUNT))
+    new_fb = F.when(fallback_ok & F.col("_near_new").isNull(), first_line(text, new_kw, COMMA_AMOUNT))
+    new_fb_no = F.when(fallback_ok & F.col("_near_new").isNull(), line_no_of(text, new_kw, COMMA_AMOUNT))
     tokens = date_tokens(F.col("_end_line"))
     terms = ct == PAYMENT_TERMS
     logistic = ct == LOGISTIC_COST
@@ -280,11 +290,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("_near_new"), new_fb).alias("_new_line"),
         F.coalesce(F.col("_priced_old_no") + F.col("_near_gap"), new_fb_no).cast("int").alias("new_line_no"),
         tokens.alias("_tokens"),
-        F.when(terms, first_line(text, has("OLD"), DAYS_ANY_CASE)).alias("_old_days_line"),
-        F.when(terms, first_line(text, has("NEW"), DAYS_ANY_CASE)).alias("_new_days_line"),
-        F.when(logistic, first_line_with(text, "Transport")).alias("_transport_line"),
-        F.when(logistic, first_line_with(text, "Packaging")).alias("_packaging_line"),
-        F.when(logistic, first_line_with(text, "TOTAL")).alias("_total_line"),
+        F.when(terms, first_line(text, old_kw, DAYS_ANY_CASE)).alias("_old_days_line"),
+        F.when(terms, first_line(text, new_kw, DAYS_ANY_CASE)).alias("_new_days_line"),
+        F.when(logistic, first_line_with(text, rules.transport)).alias("_transport_line"),
+        F.when(logistic, first_line_with(text, rules.packaging)).alias("_packaging_line"),
+        F.when(logistic, first_line_with(text, rules.total)).alias("_total_line"),
     )
 
     pcs = F.col("_pcs_line")
@@ -306,7 +316,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     packaging = F.col("_packaging_amt")
     stated = F.col("_stated_amt")
     derived_base = (stated - transport - packaging).try_cast(MONEY)
-    use_lines = text.contains("PRICE CHANGE") | text.contains("PRICE ADJUSTMENT")
+    use_lines = _price_update(text, rules)
     use_lines = use_lines & old_line.isNotNull() & new_line.isNotNull()
 
     stage7 = amounts.select(

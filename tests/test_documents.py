@@ -126,3 +126,19 @@ def test_extraction_plan_has_no_shuffle_or_python(spark):
     docs = spark.createDataFrame([(1, 1, "a_b.pdf", "x")], "doc_id long, run_id long, file_name string, text string")
     plan = order_records(parse_documents(docs))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_custom_rules(spark):
+    from orderlens.rules import Rules
+
+    # a made-up layout with other keywords
+    rules = Rules(sites=("Plant North", "Plant South"), amendment="Aditivo", price_updates=("NOVO PRECO",),
+                  old="ANTIGO", new="NOVO", currency="EUR", closed_prefixes=("Z",))
+    text = "\n".join(["Order No.", "A 45 000123", "Plant North", "Aditivo", "NOVO PRECO",
+                      "ANTIGO 10,00 EUR per 10", "NOVO 12,00 EUR"])
+    docs = spark.createDataFrame([(1, 1, "P_X.pdf", text), (2, 1, "Q_Y.pdf", "Order No.\nZ 45 000001\nx")],
+                                 "doc_id long, run_id long, file_name string, text string")
+    r = {x.doc_id: x for x in order_records(parse_documents(docs, rules)).collect()}
+    assert (r[1].change_type, r[1].site, r[1].old_price, r[1].new_price, r[1].price_unit) == (
+        "PRICE_CHANGE", "Plant North", D("10.00"), D("12.00"), 10)
+    assert r[2].change_type == "CLOSED_ORDER" and r[2].site == "Plant South"
