@@ -11,7 +11,14 @@ from orderlens.operators.reports import categories_present
 from orderlens.plans.documents import parsed_docs
 from orderlens.plans.downloads import all_download_reports
 from orderlens.session import job_dir
-from orderlens.sinks.writers import append_ledger, append_run_log, write_records, write_report_views, write_runs
+from orderlens.sinks.writers import (
+    append_ledger,
+    append_run_log,
+    run_concurrently,
+    write_records,
+    write_report_views,
+    write_runs,
+)
 from orderlens.sources.tables import read_table
 
 OUTCOME_COLUMNS = [
@@ -62,13 +69,16 @@ def process_order_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     out = job_dir(spark, "process_order_docs", base_dir)
     table = outcomes(spark, base_dir).select(*RECORD_COLUMNS, "folder", "status", "success", "failed", "existing")
     stored = _written(spark, table, f"{out}/records", write_records)
-    write_report_views(stored, f"{out}/reports")
-    append_ledger(archive.new_ledger_rows(stored), f"{out}/ledger")
     summary = archive.run_summary(stored)
-    write_runs(summary, f"{out}/run_summary")
     runs = read_table(spark, base_dir, "runs")
     items = run_ops.run_items(runs, summary, spark.createDataFrame([], _REPORT_SCHEMA))
-    append_run_log(run_ops.run_log(items), f"{out}/run_log")
+    # The outputs only read the stored records, so they are written side by side.
+    run_concurrently(
+        lambda: write_report_views(stored, f"{out}/reports"),
+        lambda: append_ledger(archive.new_ledger_rows(stored), f"{out}/ledger"),
+        lambda: write_runs(summary, f"{out}/run_summary"),
+        lambda: append_run_log(run_ops.run_log(items), f"{out}/run_log"),
+    )
     return stored.select(*OUTCOME_COLUMNS)
 
 

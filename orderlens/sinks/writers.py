@@ -17,25 +17,45 @@ from orderlens.operators.reports import (
 )
 
 
+def run_concurrently(*writes) -> None:
+    """Run independent write jobs side by side; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
+def _write_partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def write_runs(
-    df: DataFrame, path: str, partition_cols=("run_id",), fmt: str = "parquet", sort_cols=(), **options
+    df: DataFrame,
+    path: str,
+    partition_cols=("run_id",),
+    fmt: str = "parquet",
+    sort_cols=(),
+    tiebreak=(),
+    **options,
 ) -> None:
     """Write ``df`` replacing only the partitions present in it.
 
-    Rows are clustered on the partition columns first, so each output
-    partition is written by one task (or a few when it is very large)
-    instead of one file per task and partition value.  Without ``sort_cols``
-    a rebalance does it: adaptive execution splits oversized partitions and
-    merges small ones.  With ``sort_cols`` the rows are range-partitioned on
-    all keys, so the files of one partition follow each other in key order.
+    Rows are range-partitioned on the partition columns, then ``sort_cols``
+    (kept in order inside each file) or ``tiebreak`` columns, into a fixed
+    number of writer tasks.  Each output partition is then written by one
+    task, or by a few consecutive ones when it is very large (the extra
+    columns let the range split a hot key), instead of one file per task and
+    partition value; the files of one partition follow each other in key
+    order.  The task count is explicit, so small inputs are not merged into
+    a single writer.
     """
-    if sort_cols:
-        keys = [*partition_cols, *sort_cols]
-        clustered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*sort_cols)
-    elif partition_cols:
-        clustered = df.hint("rebalance", *partition_cols)
-    else:
-        clustered = df
+    keys = [*partition_cols, *sort_cols, *tiebreak]
+    clustered = df
+    if keys:
+        clustered = (
+            df.repartitionByRange(_write_partitions(df), *keys).sortWithinPartitions(*keys).drop(*sort_cols)
+        )
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -48,7 +68,7 @@ def write_runs(
 
 def write_records(records: DataFrame, path: str) -> None:
     """All records and rejections, partitioned by run and document type."""
-    write_runs(records, path, ("run_id", "change_type"))
+    write_runs(records, path, ("run_id", "change_type"), tiebreak=("doc_id",))
 
 
 def write_report_views(records: DataFrame, path: str) -> None:
@@ -77,13 +97,12 @@ def write_report_views(records: DataFrame, path: str) -> None:
 
     # The views are independent jobs; running them side by side overlaps
     # their per-partition commits, which dominate when runs are many.
-    with ThreadPoolExecutor(max_workers=len(views)) as pool:
-        list(pool.map(write, views))
+    run_concurrently(*[lambda v=v: write(v) for v in views])
 
 
 def append_ledger(rows: DataFrame, path: str) -> None:
     """Add a run's newly filed routes; rewriting the same run replaces them."""
-    write_runs(rows, path, ("run_id",))
+    write_runs(rows, path, ("run_id",), tiebreak=("file_name",))
 
 
 def append_run_log(rows: DataFrame, path: str) -> None:
