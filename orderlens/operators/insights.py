@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.documents import (
+    AMENDMENT_TYPES,
     CANCELLATION,
     CLOSED_ORDER,
     NEW_ORDER,
@@ -220,3 +221,44 @@ def order_code_anomalies(parsed: DataFrame) -> DataFrame:
         .select("doc_id", F.col("_file_order").alias("file_order"), "order_code", issue.alias("issue"))
         .where(F.col("issue").isNotNull())
     )
+
+
+def order_lifecycle(records: DataFrame) -> DataFrame:
+    """Per order code: how its documents unfold over time.
+
+    ``first_change_type``/``last_change_type`` are the types of the earliest
+    and latest records (by arrival, then doc id); ``amendments`` counts the
+    four amendment types; ``span_days`` is the whole days from first to last
+    arrival; ``amended_after_close`` tells whether an amendment arrived after
+    the order's first closing or cancellation document.  Only aggregations,
+    so a very busy order is combined map-side like any other.
+    """
+    recs = records_with_code(records)
+    order = F.struct("received_at", "doc_id")
+    ct = F.col("change_type")
+    amendment = ct.isin(*AMENDMENT_TYPES)
+    closing = ct.isin(CLOSED_ORDER, CANCELLATION)
+    agg = recs.groupBy("order_code").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.min_by("change_type", order).alias("first_change_type"),
+        F.max_by("change_type", order).alias("last_change_type"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.count_if(amendment).cast("bigint").alias("amendments"),
+        F.min(F.when(closing, F.col("received_at"))).alias("_first_close"),
+        F.max(F.when(amendment, F.col("received_at"))).alias("_last_amendment"),
+    )
+    span = F.floor(
+        F.expr("timestampdiff(MICROSECOND, first_received_at, last_received_at)") / 86_400_000_000
+    ).cast("int")
+    return agg.select(
+        "order_code",
+        "documents",
+        "first_change_type",
+        "last_change_type",
+        "first_received_at",
+        "last_received_at",
+        span.alias("span_days"),
+        "amendments",
+        F.coalesce(F.col("_last_amendment") > F.col("_first_close"), F.lit(False)).alias("amended_after_close"),
+    )

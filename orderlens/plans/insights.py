@@ -109,3 +109,8 @@ WHERE text IS NOT NULL
 GROUP BY text
 HAVING count(*) >= 2
 """
+
+
+def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each order's documents unfold: first/last type, amendments, span, late amendments."""
+    return insights.order_lifecycle(records_with_arrival(spark, base_dir))

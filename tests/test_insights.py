@@ -88,3 +88,24 @@ def test_top_parts_and_distinct_parts(recs, spark, data_root):
             exact[r["site"]].add(r["part_code"])
     for r in insights.approx_distinct_parts_by_site(df).collect():
         assert abs(r.parts - len(exact[r.site])) <= 0.05 * len(exact[r.site])
+
+
+def test_order_lifecycle(recs):
+    df, rows = recs
+    got = {r.order_code: r for r in insights.order_lifecycle(df).collect()}
+    by_code = defaultdict(list)
+    for r in rows:
+        if r["change_type"] and r["order_code"]:
+            by_code[r["order_code"]].append(r)
+    assert set(got) == set(by_code)
+    amend = {"PRICE_CHANGE", "PAYMENT_TERMS", "LOGISTIC_COST", "VALIDITY_CHANGE"}
+    for code, items in by_code.items():
+        items.sort(key=lambda r: (r["received_at"], r["doc_id"]))
+        g = got[code]
+        assert (g.first_change_type, g.last_change_type) == (items[0]["change_type"], items[-1]["change_type"])
+        assert g.amendments == sum(r["change_type"] in amend for r in items)
+        span = items[-1]["received_at"] - min(r["received_at"] for r in items)
+        assert g.span_days == span.days
+        closes = [r["received_at"] for r in items if r["change_type"] in ("CLOSED_ORDER", "CANCELLATION")]
+        late = bool(closes) and any(r["received_at"] > min(closes) for r in items if r["change_type"] in amend)
+        assert g.amended_after_close == late
