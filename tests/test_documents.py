@@ -5,7 +5,6 @@ The documents are made up for the test in the layout of supplier orders.
 
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
 
 from orderlens.operators.documents import (
     RECORD_COLUMNS,
