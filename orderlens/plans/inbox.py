@@ -9,7 +9,13 @@ from orderlens.operators import archive, runs as run_ops
 from orderlens.operators.documents import RECORD_COLUMNS, parse_documents
 from orderlens.session import job_dir
 from orderlens.sinks.writers import append_ledger, append_run_log, write_records, write_report_views, write_runs
-from orderlens.sources.inbox import DEFAULT_INBOX, decode_documents as decode, scan_documents as scan
+from orderlens.sources.inbox import (
+    DEFAULT_INBOX,
+    decode_documents as decode,
+    qualified_path,
+    read_inbox_folder,
+    scan_documents as scan,
+)
 from orderlens.sources.tables import read_table
 
 INBOX_OUTPUT_COLUMNS = [
@@ -36,14 +42,16 @@ def decode_documents(spark: SparkSession, base_dir: str, folder: str = DEFAULT_I
     return decode(files).select("file_id", "file_name", "text", "undecodable")
 
 
-def process_files(files: DataFrame, ledger: DataFrame, run_id) -> DataFrame:
+def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) -> DataFrame:
     """Process listed files as one run: decode, extract, route, judge existing.
 
-    ``files`` has ``file_id``, ``file_name`` and ``content``; ``run_id`` is a
-    Column or value.  Existing is judged against ledger rows of earlier runs.
+    ``files`` has ``file_id``, ``file_name``, ``modification_time`` and
+    ``content``; ``run_id`` is a Column or value.  Existing is judged against
+    ledger rows of earlier runs.  ``decoder`` maps file bytes to page texts
+    (default: UTF-8 text with form feeds between pages).
     """
     run = run_id if not isinstance(run_id, int) else F.lit(run_id)
-    docs = decode(files).select(
+    docs = decode(files, decoder).select(
         F.col("file_id").alias("doc_id"),
         run.cast("bigint").alias("run_id"),
         "file_name",
@@ -100,3 +108,27 @@ def process_inbox_batch(
     processed = process_files(files, ledger, run)
     write_run_outputs(spark, processed, job_dir(spark, "process_inbox_batch", base_dir))
     return processed.select(*INBOX_OUTPUT_COLUMNS)
+
+
+def process_folder(
+    spark: SparkSession,
+    folder: str,
+    ledger: DataFrame,
+    run_id: int,
+    out_dir: str,
+    decoder=None,
+) -> DataFrame:
+    """Process the document files lying in a real inbox folder as run ``run_id``.
+
+    The folder is listed with Spark's binary-file reader (top level only,
+    names ending in ``.pdf`` in any case); each file is decoded with
+    ``decoder`` (for PDF files, ``orderlens.sources.inbox.pdf_page_decoder``)
+    and processed like ``process_inbox_batch``.  Outputs go under
+    ``out_dir``; source files are left in place.
+    """
+    listed = read_inbox_folder(spark, folder)
+    files = scan(listed, qualified_path(spark, folder))
+    files = files.withColumn("file_id", F.xxhash64("path"))
+    processed = process_files(files, ledger, run_id, decoder)
+    write_run_outputs(spark, processed, out_dir)
+    return processed.select(*INBOX_OUTPUT_COLUMNS)

@@ -49,6 +49,14 @@ def scan_documents(files: DataFrame, folder: str = DEFAULT_INBOX) -> DataFrame:
     )
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as the file reader reports it (scheme included, no trailing slash)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
 def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a real folder with the binary-file reader (fixed schema).
 

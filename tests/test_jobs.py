@@ -55,3 +55,35 @@ def test_process_order_docs_rerun_changes_nothing(spark, odd_dir):
     # every record of a run appears in that run's summary report
     summary = spark.read.option("header", "true").csv(f"{out}/reports/RESUMO")
     assert summary.count() == records_before
+
+
+def test_process_real_folder(spark, scratch_dir):
+    from orderlens.plans.inbox import process_folder
+
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(os.path.join(inbox, "LocationB", "Processados"))
+    # made-up documents; one file is deliberately corrupt (invalid UTF-8)
+    bodies = {
+        "PN 1_A45000001.pdf": "Order No.\nA 45 000001\nPlant LocationA\x0cOPEN 1,00 BRL".encode(),
+        "PN 2_A45000002.PDF": b"\xff\xfe",
+        "PN 3_A45000003.pdf": "Order No.\nA 45 000003\nNo items".encode(),
+    }
+    for name, body in bodies.items():
+        with open(os.path.join(inbox, name), "wb") as fh:
+            fh.write(body)
+    with open(os.path.join(inbox, "LocationB", "Processados", "PN 9_A45000009.pdf"), "wb") as fh:
+        fh.write(b"filed earlier")
+    ledger = spark.createDataFrame(
+        [(1, "LocationA", "Processados", "PN 1_A45000001.pdf", None)],
+        "run_id long, site string, status string, file_name string, filed_at timestamp",
+    )
+    out = os.path.join(scratch_dir, "out")
+    rows = {r.file_name: r for r in process_folder(spark, inbox, ledger, 2, out).collect()}
+    assert set(rows) == set(bodies)
+    a = rows["PN 1_A45000001.pdf"]
+    assert (a.folder, a.status, a.change_type, a.existing, a.success) == ("LocationA", "Processados", "NEW_ORDER", True, False)
+    b = rows["PN 2_A45000002.PDF"]
+    assert (b.folder, b.status, b.reject_reason, b.failed) == ("Falha_Extracao", "Nao Processados", "undecodable", True)
+    c = rows["PN 3_A45000003.pdf"]
+    assert (c.folder, c.status, c.reject_reason) == ("LocationB", "Nao Processados", "no_open_line")
+    assert sorted(os.listdir(inbox)) == sorted(list(bodies) + ["LocationB"])
