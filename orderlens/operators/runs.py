@@ -105,11 +105,19 @@ def run_items(runs: DataFrame, processing_summary: DataFrame, download_report: D
     return processing.unionByName(downloads).where(F.col("items") > 0)
 
 
-def run_log(items: DataFrame) -> DataFrame:
-    """One run-log row per run with items: assumed manual and fixed bot seconds."""
+def run_log(
+    items: DataFrame,
+    manual_seconds_per_item: int = MANUAL_SECONDS_PER_ITEM,
+    bot_seconds: int = BOT_SECONDS_PER_RUN,
+) -> DataFrame:
+    """One run-log row per run with items: assumed manual and fixed bot seconds.
+
+    Processing and download routines are credited ``manual_seconds_per_item``
+    per item; every run is logged with the same ``bot_seconds``.
+    """
     manual = F.when(
         F.col("routine").contains("Processamento") | F.col("routine").contains("Download"),
-        F.col("items") * MANUAL_SECONDS_PER_ITEM,
+        F.col("items") * manual_seconds_per_item,
     ).otherwise(F.lit(0))
     return items.select(
         "run_id",
@@ -118,7 +126,7 @@ def run_log(items: DataFrame) -> DataFrame:
         F.col("started_at").alias("run_ts"),
         F.col("items").cast("bigint").alias("items"),
         manual.cast("bigint").alias("manual_seconds"),
-        F.lit(BOT_SECONDS_PER_RUN).cast("bigint").alias("bot_seconds"),
+        F.lit(bot_seconds).cast("bigint").alias("bot_seconds"),
     )
 
 

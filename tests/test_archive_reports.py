@@ -109,3 +109,28 @@ def test_report_order_and_summary(spark):
     units = {r.doc_id: r.price_unit for r in summary_view(full).collect()}
     assert units == {1: 5, 2: 7, 3: 8, 5: None, 6: None, 7: None}
     assert recs.select(type_rank().alias("t")).where("t is null").count() == 1
+
+
+def test_run_log_and_status(spark):
+    from datetime import datetime
+
+    from orderlens.operators.runs import notification_status, run_log
+
+    items = spark.createDataFrame(
+        [
+            (1, "ana", "Processamento", datetime(2025, 3, 4, 10, 0), 3, 2, 1, 1),
+            (2, None, "Download Todos", datetime(2025, 3, 5, 9, 0), 2, 0, 2, 0),
+            (3, "bo", "Download Especifico", datetime(2025, 3, 6, 9, 0), 1, 1, 0, 0),
+            (4, "cy", "Outra", datetime(2025, 3, 7, 9, 0), 5, 5, 0, 0),
+        ],
+        "run_id long, user_name string, routine string, started_at timestamp_ntz, items long, "
+        "successes long, failures long, existing long",
+    )
+    log = {r.run_id: r for r in run_log(items).collect()}
+    assert (log[1].manual_seconds, log[1].bot_seconds, log[2].user_name) == (270, 45, None)
+    assert log[4].manual_seconds == 0
+    assert run_log(items, manual_seconds_per_item=60, bot_seconds=30).where("run_id = 1").first().manual_seconds == 180
+    status = {r.run_id: (r.status, r.subject) for r in notification_status(items).collect()}
+    assert status[1] == ("SUCESSO/AVISO/FALHA", "Processamento de PDFs - SUCESSO/AVISO/FALHA - 04/03/2025")
+    assert status[2] == ("FALHA", "Download de Todos os Pedidos - FALHA - 05/03/2025")
+    assert status[3] == ("SUCESSO", "Download de Pedidos Específicos - SUCESSO - 06/03/2025")
