@@ -43,10 +43,10 @@ def decode_documents(spark: SparkSession, base_dir: str, folder: str = DEFAULT_I
 
 
 def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) -> DataFrame:
-    """Process listed files as one run: decode, extract, route, judge existing.
+    """Process listed files as one run: decode, extract, route, flag existing files.
 
     ``files`` has ``file_id``, ``file_name``, ``modification_time`` and
-    ``content``; ``run_id`` is a Column or value.  Existing is judged against
+    ``content``; ``run_id`` is a Column or value.  Existing is decided against
     ledger rows of earlier runs.  ``decoder`` maps file bytes to page texts
     (default: UTF-8 text with form feeds between pages).
     """

@@ -189,7 +189,7 @@ def start_inbox(
 ) -> StreamingQuery:
     """Process each batch of arriving inbox files as run ``first_run + batch_id``.
 
-    Existing files are judged against the given ledger plus the routes this
+    Existing files are decided against the given ledger plus the routes this
     stream filed in earlier runs.  Outputs are partitioned by run, so a
     replayed batch rewrites only its own run.
     """
