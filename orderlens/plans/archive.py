@@ -60,15 +60,25 @@ def _written(spark: SparkSession, df: DataFrame, path: str, writer) -> DataFrame
 def process_order_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process every picked-up document: classify, extract, route, file, account.
 
-    Writes, under the job folder: all records with their outcome flags
-    (partitioned by run and type), each run's summary and per-type reports,
+    Writes, under the job folder: all records (partitioned by run and type)
+    and their outcome flags (by run), each run's summary and per-type reports,
     the newly filed ledger routes, one run-summary row per run and the run
     log.  Every write replaces only the runs it covers, so a rerun over the
     same input changes nothing.
     """
     out = job_dir(spark, "process_order_docs", base_dir)
-    table = outcomes(spark, base_dir).select(*RECORD_COLUMNS, "folder", "status", "success", "failed", "existing")
-    stored = _written(spark, table, f"{out}/records", write_records)
+    routed = archive.route_documents(parsed_docs(spark, base_dir)).where(F.col("run_id").isNotNull())
+    # The documents are parsed once: the routed records are stored, and the
+    # flags (which compare every route with all others) read the stored table.
+    stored = _written(spark, routed.select(*RECORD_COLUMNS, "folder", "status"), f"{out}/records", write_records)
+    flagged = archive.process_documents(stored, ledger(spark, base_dir))
+    flags = _written(
+        spark,
+        flagged.select("run_id", "doc_id", "success", "failed", "existing"),
+        f"{out}/outcomes",
+        lambda df, path: write_runs(df, path, ("run_id",), tiebreak=("doc_id",)),
+    )
+    stored = stored.join(flags, ["run_id", "doc_id"])
     summary = archive.run_summary(stored)
     runs = read_table(spark, base_dir, "runs")
     items = run_ops.run_items(runs, summary, spark.createDataFrame([], _REPORT_SCHEMA))
