@@ -60,8 +60,8 @@ def _written(spark: SparkSession, df: DataFrame, path: str, writer) -> DataFrame
 def process_order_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process every picked-up document: classify, extract, route, file, account.
 
-    Writes, under the job folder: all records (partitioned by run and type)
-    and their outcome flags (by run), each run's summary and per-type reports,
+    Writes, under the job folder: all records (partitioned by run and type),
+    each run's summary and per-type reports,
     the newly filed ledger routes, one run-summary row per run and the run
     log.  Every write replaces only the runs it covers, so a rerun over the
     same input changes nothing.
@@ -72,24 +72,17 @@ def process_order_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     # flags (which compare every route with all others) read the stored table.
     stored = _written(spark, routed.select(*RECORD_COLUMNS, "folder", "status"), f"{out}/records", write_records)
     flagged = archive.process_documents(stored, ledger(spark, base_dir))
-    flags = _written(
-        spark,
-        flagged.select("run_id", "doc_id", "success", "failed", "existing"),
-        f"{out}/outcomes",
-        lambda df, path: write_runs(df, path, ("run_id",), tiebreak=("doc_id",)),
-    )
-    stored = stored.join(flags, ["run_id", "doc_id"])
-    summary = archive.run_summary(stored)
+    summary = archive.run_summary(flagged)
     runs = read_table(spark, base_dir, "runs")
     items = run_ops.run_items(runs, summary, spark.createDataFrame([], _REPORT_SCHEMA))
     # The outputs only read the stored records, so they are written side by side.
     run_concurrently(
         lambda: write_report_views(stored, f"{out}/reports"),
-        lambda: append_ledger(archive.new_ledger_rows(stored), f"{out}/ledger"),
+        lambda: append_ledger(archive.new_ledger_rows(flagged), f"{out}/ledger"),
         lambda: write_runs(summary, f"{out}/run_summary"),
         lambda: append_run_log(run_ops.run_log(items), f"{out}/run_log"),
     )
-    return stored.select(*OUTCOME_COLUMNS)
+    return flagged.select(*OUTCOME_COLUMNS)
 
 
 _REPORT_SCHEMA = "run_id bigint, fetch_seq bigint, file_name string, part_number string, status string, ok boolean, miss boolean"
