@@ -2,17 +2,17 @@
 
 Jobs that write (reports, ledger, run log, stream state) put their output
 under a shared folder every executor can reach: ``spark.orderlens.output.dir``
-when set, else a folder inside the session's checkpoint directory
-(``spark.checkpoint.dir``).  Only when neither is set (local runs and tests)
-a fresh local folder is created and registered as the checkpoint directory.
+when set, else under ``spark.checkpoint.dir``.  Only a local session may leave
+both unset: it gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.orderlens.output.dir"
 
@@ -35,24 +35,46 @@ def builder(app_name: str = "orderlens", master: str | None = None) -> SparkSess
     return b.config("spark.ui.enabled", "false")
 
 
+_local_dirs: dict[str, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a local one only if none is set."""
+    """The shared folder of ``spark.checkpoint.dir``.
+
+    Where it is unset, a local session gets a temporary folder of its own; on
+    a cluster that folder would differ from machine to machine, so an error
+    asks for the setting instead.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    local = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    master = context.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.applicationId not in _local_dirs:
+        _local_dirs[context.applicationId] = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
+        context.setCheckpointDir(_local_dirs[context.applicationId])
+    return _local_dirs[context.applicationId]
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder of the shared folder and read it back.
+
+    Cuts the lineage: later steps read the files, which outlive any executor.
+    Each call writes its own folder, so calls never see each other's rows.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/orderlens-output"
+    return checkpoint_dir(spark) + "/orderlens-output"
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
