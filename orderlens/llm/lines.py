@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import let, read, words
+from orderlens.llm.text import let, read, rows_where, words
 from orderlens.session import store
 
 MIN_WORDS = 50
@@ -156,7 +156,7 @@ def drop_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
     marked = mark_repeats(docs.select("doc_id", "text", row), min_words).withColumn("_text", without_lines(F.col("text"), F.col("removed_lines")))
     left = (F.size("removed_lines") == 0) | F.col("_text").rlike(r"[^\x20\x09-\x0D]")
-    return marked.where(left).select(F.col("_row").withField("text", F.col("_text")).alias("_row")).select("_row.*")
+    return marked.withColumns({"_left": left, "_row": F.col("_row").withField("text", F.col("_text"))}).select(rows_where(F.col("_left")))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import read, words
+from orderlens.llm.text import read, rows_where, words
 from orderlens.session import store
 
 # Topic and the pattern that shows it; the first that is found names the topic.
@@ -100,7 +100,7 @@ def mix(
 def draw_mix(docs: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """The rows of ``docs`` that are drawn, columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    return mix(docs.select("doc_id", "text", "source", "lang", row), keep, targets).where("kept").select("_row.*")
+    return mix(docs.select("doc_id", "text", "source", "lang", row), keep, targets).select(rows_where(F.col("kept")))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

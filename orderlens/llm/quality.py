@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import let, read, window_hashes, words
+from orderlens.llm.text import let, read, rows_where, window_hashes, words
 
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -128,7 +128,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass the base test and all rules, columns unchanged."""
     verdict = judge(docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")), rules)
-    return verdict.where("kept").select("_row.*")
+    return verdict.select(rows_where(F.col("kept")))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,3 +38,12 @@ def window_hashes(tokens: Column, width: int) -> Column:
         F.array().cast("array<int>")
     )
     return F.transform(starts, lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(width)]))
+
+
+def rows_where(condition: Column, row: str = "_row") -> Column:
+    """The fields of the struct ``row`` where ``condition`` holds, else no row.
+
+    Unlike a filter it isn't pushed below the columns that it reads, where
+    their expressions would be repeated.
+    """
+    return F.inline(F.when(condition, F.array(row)))
