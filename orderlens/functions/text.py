@@ -220,10 +220,19 @@ def first_line_with(text, literal: str) -> Column:
     return line_at(t, F.instr(t, literal))
 
 
+def position_of(text, pattern: str) -> Column:
+    """1-based character position of the first match of ``pattern``, 0 if none.
+
+    ``regexp_instr`` counts characters beyond U+FFFF twice, unlike ``substr``
+    and ``length``; each is replaced by a single sign before the search.
+    """
+    return F.regexp_instr(F.regexp_replace(_col(text), r"[\x{10000}-\x{10FFFF}]", "?"), F.lit(pattern))
+
+
 def line_no_of(text, *conditions: str) -> Column:
     """1-based number of the first line satisfying all conditions, else NULL."""
     t = _col(text)
-    pos = F.regexp_instr(t, F.lit(line_where(*conditions)))
+    pos = position_of(t, line_where(*conditions))
     before = t.substr(F.lit(1), pos - 1)
     newlines = F.length(before) - F.length(F.replace(before, F.lit("\n"), F.lit("")))
     return F.when(pos > 0, (newlines + 1).cast("int"))

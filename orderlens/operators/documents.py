@@ -46,6 +46,7 @@ from orderlens.functions.text import (
     line_where,
     parse_day_month_year,
     piece_count,
+    position_of,
     price_unit,
     term_days,
 )
@@ -250,7 +251,7 @@ def parse_documents(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ct = F.col("change_type")
     is_amendment_type = ct.isin(*AMENDMENT_TYPES)
     priced_old = line_where(has(rules.old), _priced(rules))
-    old_pos = F.when(is_amendment_type, F.regexp_instr(text, F.lit(priced_old)))
+    old_pos = F.when(is_amendment_type, position_of(text, priced_old))
     stage4 = stage3.select(
         "*",
         F.when(ct == CLOSED_ORDER, first_line(text, has(rules.pieces), _masked_or_decimal(rules))).alias(

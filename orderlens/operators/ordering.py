@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.session import store
+
 
 def _default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -35,25 +37,30 @@ def number_within_groups(
     keys = list(group_cols) + list(order_cols)
     n = num_partitions or _default_partitions(df)
     sort_keys = [F.col(c).asc_nulls_first() for c in keys]
-    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id())
+    # Ranges are cut by a sample.  Both uses below must see the same cuts, so the rows are stored once.
+    ranged = store(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()), "ranges")
 
     piece = Window.partitionBy("_pid", *group_cols).orderBy(*sort_keys)
     local = ranged.withColumn("_local", F.row_number().over(piece))
 
     group = F.struct(*[F.col(c) for c in group_cols])
-    key = F.struct(*sort_keys_as_struct(keys))
+    key = F.struct(*[F.col(c) for c in keys])
     summary = local.groupBy("_pid").agg(
         F.min_by(group, key).alias("first_group"),
         F.max_by(group, key).alias("last_group"),
         F.max_by(F.col("_local"), key).alias("last_count"),
     )
-    earlier = summary.select(
-        F.col("_pid").alias("_q"), F.col("last_group").alias("_g"), F.col("last_count").alias("_c")
-    )
-    offsets = (
-        summary.join(earlier, summary["first_group"].eqNullSafe(earlier["_g"]) & (earlier["_q"] < summary["_pid"]), "left")
-        .groupBy("_pid", "first_group")
-        .agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_offset"))
+    # A group that spans partitions ends each of them but the last, so its rows
+    # so far are a running sum over the partitions that end with it.
+    so_far = F.sum("last_count").over(Window.partitionBy("last_group").orderBy("_pid"))
+    in_order = Window.orderBy("_pid")
+    summed = summary.withColumn("_so_far", so_far)
+    offsets = summed.select(
+        "_pid",
+        "first_group",
+        F.when(F.lag("last_group").over(in_order).eqNullSafe(F.col("first_group")), F.lag("_so_far").over(in_order))
+        .otherwise(F.lit(0))
+        .alias("_offset"),
     )
     # One row per range partition: a broadcast with a known size bound.
     with_offsets = local.join(F.broadcast(offsets), "_pid", "left")
@@ -63,7 +70,3 @@ def number_within_groups(
         "_pid", "_local", "first_group", "_offset"
     )
 
-
-def sort_keys_as_struct(keys: Sequence[str]) -> list[Column]:
-    """Struct fields ordered like ``keys`` with NULL first (struct order = key order)."""
-    return [F.col(c) for c in keys]

@@ -10,7 +10,7 @@ from orderlens.operators.documents import RECORD_COLUMNS, order_records
 from orderlens.operators.reports import categories_present
 from orderlens.plans.documents import parsed_docs
 from orderlens.plans.downloads import all_download_reports
-from orderlens.session import job_dir
+from orderlens.session import job_dir, new_job_dir
 from orderlens.sinks.writers import (
     append_ledger,
     append_run_log,
@@ -66,7 +66,7 @@ def process_order_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     log.  Every write replaces only the runs it covers, so a rerun over the
     same input changes nothing.
     """
-    out = job_dir(spark, "process_order_docs", base_dir)
+    out = new_job_dir(spark, "process_order_docs", base_dir)
     routed = archive.route_documents(parsed_docs(spark, base_dir)).where(F.col("run_id").isNotNull())
     # The documents are parsed once: the routed records are stored, and the
     # flags (which compare every route with all others) read the stored table.
@@ -110,7 +110,7 @@ def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     records = order_records(parsed_docs(spark, base_dir)).where(
         F.col("run_id").isNotNull() & F.col("change_type").isNotNull()
     )
-    out = job_dir(spark, "export_reports", base_dir)
+    out = new_job_dir(spark, "export_reports", base_dir)
     write_report_views(records, out)
     present = categories_present(records)
     counts = records.groupBy("run_id", "change_type").agg(F.count(F.lit(1)).alias("row_count"))
@@ -131,7 +131,7 @@ def run_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_log_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run-log rows for every run that handled items; appended as ``;`` text."""
     log = run_ops.run_log(run_items(spark, base_dir))
-    append_run_log(log, job_dir(spark, "run_log", base_dir))
+    append_run_log(log, new_job_dir(spark, "run_log", base_dir))
     return log
 
 

@@ -22,13 +22,13 @@ from orderlens.operators.documents import (
     where_derived,
     with_parsed_dates,
 )
-from orderlens.session import job_dir
+from orderlens.session import new_job_dir
 from orderlens.sinks.writers import write_quarantine
-from orderlens.sources.tables import read_table, spread
+from orderlens.sources.tables import read_table
 
 
 def order_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "order_docs"))
+    return read_table(spark, base_dir, "order_docs")
 
 
 def parsed_docs(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def route_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine list of rejected documents; also written as a quarantine table."""
     rejected = archive.rejected_documents(archive.route_documents(parsed_docs(spark, base_dir)))
-    path = job_dir(spark, "quarantine", base_dir)
+    path = new_job_dir(spark, "quarantine", base_dir)
     write_quarantine(rejected, path)
     return spark.read.schema(rejected.schema).parquet(path).select(*rejected.columns)
 

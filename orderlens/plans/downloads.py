@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import downloads as dl
 from orderlens.operators.documents import order_records, parse_documents
 from orderlens.operators.archive import route_documents
-from orderlens.session import job_dir
+from orderlens.session import job_dir, new_job_dir
 from orderlens.sinks.writers import store_bodies, write_records, write_report_views, write_runs
 from orderlens.sources.inbox import decode_documents
 from orderlens.sources.listing import parse_listing as parse_pages
@@ -144,7 +144,7 @@ def download_requested_parts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _write_download_run(spark, base_dir, job, report):
-    out = job_dir(spark, job, base_dir)
+    out = new_job_dir(spark, job, base_dir)
     write_runs(_report_sheets(report), f"{out}/report", ("run_id", "report_part"), fmt="csv", header="true")
     runs_of_report = report.select("run_id").distinct()
     bodies = dl.store_downloads(fetches(spark, base_dir).join(runs_of_report, "run_id", "left_semi"))
@@ -192,7 +192,7 @@ def write_download_report(spark: SparkSession, base_dir: str) -> DataFrame:
     report = download_report(spark, base_dir)
     write_runs(
         _report_sheets(report),
-        job_dir(spark, "download_report", base_dir),
+        new_job_dir(spark, "download_report", base_dir),
         ("run_id", "report_part"),
         fmt="csv",
         header="true",
@@ -222,7 +222,7 @@ def process_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = dl.store_downloads(f).join(f.select("fetch_seq", "run_id"), "fetch_seq")
     decoded = decode_documents(stored).withColumn("doc_id", F.col("fetch_seq"))
     parsed = route_documents(parse_documents(decoded))
-    out = job_dir(spark, "process_downloads", base_dir)
+    out = new_job_dir(spark, "process_downloads", base_dir)
     write_records(order_records(parsed), f"{out}/records")
     write_report_views(order_records(parsed), f"{out}/reports")
     write_runs(parsed.select("run_id", "folder", "status", "file_name", "fetch_seq"), f"{out}/routes")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,6 +78,15 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/orderlens-output"
 
 
+def new_job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A new folder for one result of ``job``; names sort by time, so the last one is current.
+
+    A rerun never mixes with rows of an earlier result, and readers of that one are not disturbed.
+    """
+    moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{job_dir(spark, job, source)}/{moment}-{uuid.uuid4().hex[:8]}"
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable output folder of ``job`` for one input folder (reruns overwrite it)."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]

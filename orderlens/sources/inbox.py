@@ -98,6 +98,8 @@ def _python_decoder_column(content: Column, decoder: PageDecoder) -> Column:
         for body in batch:
             try:
                 pages = decoder(bytes(body)) if body is not None else None
+            except (ImportError, MemoryError):  # the file is not to blame
+                raise
             except Exception:
                 pages = None
             out.append(None if pages is None else [p for p in pages if p])
@@ -117,15 +119,3 @@ def decode_documents(files: DataFrame, decoder: PageDecoder | None = None) -> Da
     content = F.col("content")
     text = utf8_pages_text(content) if decoder is None else _python_decoder_column(content, decoder)
     return files.withColumn("text", text).withColumn("undecodable", F.col("text").isNull())
-
-
-def pdf_page_decoder(body: bytes):
-    """Decoder for real PDF files, using ``pypdf`` when it is installed."""
-    import io
-
-    try:
-        from pypdf import PdfReader
-    except ImportError as exc:
-        raise RuntimeError("pypdf is required to decode PDF files") from exc
-    reader = PdfReader(io.BytesIO(body))
-    return [page.extract_text() or "" for page in reader.pages]

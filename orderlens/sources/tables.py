@@ -28,16 +28,3 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def table_schema(spark: SparkSession, base_dir: str, name: str):
     """Schema of a stored table, for readers that need it fixed (streams)."""
     return read_table(spark, base_dir, name).schema
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy scan at least one partition per core.
-
-    Large inputs already come in many file splits and are left alone; a
-    small file read as a single split is spread round-robin so that text
-    parsing is not limited to one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

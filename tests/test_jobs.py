@@ -30,15 +30,36 @@ def test_read_real_folder(spark, scratch_dir):
     assert got == {"PN 1_A45000001.pdf": "Order No.\nA 45 000001\nOPEN 1,00 BRL", "B.PDF": "x"}
 
 
+def newest_result(spark, job, tables_dir):
+    base = job_dir(spark, job, tables_dir)
+    return f"{base}/{max(os.listdir(base.replace('file:', '')))}"
+
+
+def test_rerun_has_no_rows_of_earlier_results(spark, scratch_dir):
+    from orderlens.plans import documents as document_jobs
+
+    def documents(rows):
+        table = spark.createDataFrame(rows, "doc_id long, run_id long, file_name string, received_at timestamp, text string")
+        table.write.mode("overwrite").parquet(f"{scratch_dir}/order_docs.parquet")
+
+    # made-up documents; the second one is read better the second time
+    documents([(1, 1, "PN 1_A1.pdf", None, None), (2, 2, "PN 2_A2.pdf", None, None)])
+    assert document_jobs.rejected_documents(spark, scratch_dir).count() == 2
+    documents([(1, 1, "PN 1_A1.pdf", None, None), (2, 2, "PN 2_A2.pdf", None, "Order No.\nA 45 000001\nOPEN 1,00 BRL")])
+    assert [r.doc_id for r in document_jobs.rejected_documents(spark, scratch_dir).collect()] == [1]
+
+
 def test_process_order_docs_rerun_changes_nothing(spark, odd_dir):
     first = archive_jobs.process_order_docs(spark, odd_dir)
     before = sorted(map(tuple, first.collect()))
     records_before = first.where(F.col("change_type").isNotNull()).count()
-    out = job_dir(spark, "process_order_docs", odd_dir)
+    out = newest_result(spark, "process_order_docs", odd_dir)
     ledger_before = spark.read.parquet(f"{out}/ledger").count()
     log_before = spark.read.option("header", "true").option("sep", ";").csv(f"{out}/run_log").count()
     again = archive_jobs.process_order_docs(spark, odd_dir)
     assert sorted(map(tuple, again.collect())) == before
+    assert newest_result(spark, "process_order_docs", odd_dir) != out
+    out = newest_result(spark, "process_order_docs", odd_dir)
     assert spark.read.parquet(f"{out}/ledger").count() == ledger_before
     assert spark.read.option("header", "true").option("sep", ";").csv(f"{out}/run_log").count() == log_before
     # each archive key is filed once
