@@ -23,7 +23,6 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
-import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -41,33 +40,16 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPECIAL = {"<|endoftext|>": 50256}
 
 
-class Tokenizer(dict):
-    """Byte-pair ids of texts; remembers the ids of the pieces that the pattern cuts out."""
-
-    MOST_PIECES = 1 << 18
-
-    def __init__(self, tokenizer_dir: str):
-        with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte-pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
-        self.pieces = regex.compile(PATTERN).findall
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.MOST_PIECES:
-            self.clear()
-        self[piece] = found = np.array(self.encoding.encode_ordinary(piece), "<u4").tobytes()
-        return found
-
-    def ids(self, text: str | None) -> np.ndarray:
-        """The ids of ``text`` and the end id."""
-        if text and any(token in text for token in SPECIAL):
-            return np.array([*self.encoding.encode(text, allowed_special="all"), END_ID], "<u4")
-        return np.frombuffer(b"".join(map(self.__getitem__, self.pieces(text or ""))) + END_ID.to_bytes(4, "little"), "<u4")
+@functools.cache
+def byte_pairs(tokenizer_dir: str) -> tiktoken.Encoding:
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-@functools.cache
-def tokenizer(tokenizer_dir: str) -> Tokenizer:
-    return Tokenizer(tokenizer_dir)
+def token_ids(text: str | None, tokenizer_dir: str) -> np.ndarray:
+    """The ids of ``text`` and the end id."""
+    return np.append(byte_pairs(tokenizer_dir).encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
 
 
 @functools.cache
@@ -176,7 +158,6 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(tokenizer_dir).ids
         next_id = TaskContext.get().partitionId() << 33
         rests: list[tuple] = []
 
@@ -199,7 +180,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, window: int = WINDOW) -> DataFrame
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode(text)
+                ids = token_ids(text, tokenizer_dir)
                 whole = len(ids) // window * window
                 for at in range(0, whole, window):
                     rows.append((doc, at, window, ids[at : at + window].tobytes(), len(ids), next_id, 0))
