@@ -130,7 +130,7 @@ def train(triples: DataFrame) -> np.ndarray:
     The table of triples has a fixed greatest size, and so have the sums that
     reach the driver.
     """
-    spread = store(triples.repartition(PARTS, F.floor(F.col("triple") / CLASSES)), "class-triples")
+    spread = store(triples, "class-triples").coalesce(PARTS)
     counted, weights = _totals(spread, None), np.zeros((FEATURES, CLASSES))
     weights[0] = np.log(counted[0] + 1)
     for _ in range(STEPS):
