@@ -118,10 +118,10 @@ def _totals(triples: DataFrame, weights: np.ndarray | None) -> np.ndarray:
                 order = np.argsort(column, kind="stable")
                 feature, starts = np.unique(column[order], return_index=True)
                 total[feature] += np.add.reduceat(met[order], starts)
-        yield pd.DataFrame({"total": [total.tobytes()]})
+        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
     rows = triples.mapInPandas(part, "total binary").collect()
-    return sum((np.frombuffer(r["total"]).reshape(FEATURES, CLASSES) for r in rows), np.zeros((FEATURES, CLASSES)))
+    return sum((np.frombuffer(r["total"], np.float32).reshape(FEATURES, CLASSES) for r in rows), np.zeros((FEATURES, CLASSES)))
 
 
 def train(triples: DataFrame) -> np.ndarray:
@@ -134,7 +134,7 @@ def train(triples: DataFrame) -> np.ndarray:
     counted, weights = _totals(spread, None), np.zeros((FEATURES, CLASSES))
     weights[0] = np.log(counted[0] + 1)
     for _ in range(STEPS):
-        expected = _totals(spread, weights)
+        expected = _totals(spread, weights.astype(np.float32))
         weights += RATE * (counted - expected) / (np.maximum(counted, expected) + 1)
     return weights
 
