@@ -120,8 +120,18 @@ def _totals(triples: DataFrame, weights: np.ndarray | None) -> np.ndarray:
                 total[feature] += np.add.reduceat(met[order], starts)
         yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
-    rows = triples.mapInPandas(part, "total binary").collect()
-    return sum((np.frombuffer(r["total"], np.float32).reshape(FEATURES, CLASSES) for r in rows), np.zeros((FEATURES, CLASSES)))
+    def added(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(FEATURES * CLASSES)
+        for batch in batches:
+            for one in batch["total"]:
+                total += np.frombuffer(one, np.float32)
+        yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
+
+    # The few tables, all of one fixed size, are added up by a task, so that the driver gets a single one.
+    found = triples.mapInPandas(part, "total binary").repartition(1).mapInPandas(added, "total binary").first()
+    if found is None:  # no triples at all
+        return np.zeros((FEATURES, CLASSES))
+    return np.frombuffer(found["total"], np.float32).reshape(FEATURES, CLASSES).astype(float)
 
 
 def train(triples: DataFrame) -> np.ndarray:
@@ -172,7 +182,9 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     triples = training.mapInPandas(triple_counts, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
     weights = train(triples)
-    class_scores = (log_probabilities(weights, np.arange(CLASSES**2)) / np.log(10)).astype(np.float32)
+    class_scores = np.concatenate(
+        [(log_probabilities(weights, two * CLASSES + np.arange(CLASSES)) / np.log(10)).astype(np.float32) for two in range(CLASSES)]
+    )
 
     # Size of each class of words: counts with one added, and one for the words never seen.
     own = [int(w) for w in top.view(np.int64)] + [end]
@@ -182,9 +194,9 @@ def score(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         sizes[TOP_WORDS + 1 + r["form"]] += r["n"]
     class_sizes = np.log10(sizes)
 
-    frequent = counts.where(F.col("n") >= F.lit(FREQUENT_SHARE * total)).orderBy(F.col("word")).toPandas()
-    known_words = frequent["word"].to_numpy(np.int64)
-    known_scores = np.log10(frequent["n"].to_numpy(float) + 1)
+    frequent = counts.where(F.col("n") >= F.lit(FREQUENT_SHARE * total)).orderBy(F.col("word")).select("word", "n").toArrow()
+    known_words = frequent["word"].to_numpy()
+    known_scores = np.log10(frequent["n"].to_numpy() + 1.0)
     shared = spark.sparkContext.broadcast((class_scores, class_sizes, known_words, known_scores))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
