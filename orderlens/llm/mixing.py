@@ -73,6 +73,27 @@ def rake(cells: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str
     return now.select(*MARGINS, "tokens", F.try_divide("_weight", "tokens").alias("rate"))
 
 
+def weigh(docs: DataFrame) -> DataFrame:
+    """Add ``topic``, ``tokens`` and the cell's source and language to ``docs`` (needs text, source, lang)."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumns(
+        {"topic": topic(text), "tokens": F.greatest(F.lit(1), F.size(words(text))).cast("long")}
+        | {f"_{m}_cell": F.coalesce(m, F.lit("")) for m in ("source", "lang")}
+    )
+
+
+def draw(weighed: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 42) -> DataFrame:
+    """Add ``rate`` and ``kept`` to rows of ``weigh``; they are stored first, so that each text is read once."""
+    weighed = store(weighed, "mix-weighed")
+    cells = weighed.groupBy(F.col("_source_cell").alias("source"), F.col("_lang_cell").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens"))
+    rates = rake(store(cells, "mix-counts"), keep, targets).select(
+        F.col("source").alias("_source_cell"), F.col("lang").alias("_lang_cell"), "topic", "rate"
+    )
+    number = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    joined = weighed.drop("rate", "kept").join(rates, ["_source_cell", "_lang_cell", "topic"])
+    return joined.withColumn("kept", number < F.col("rate")).drop("_source_cell", "_lang_cell")
+
+
 def mix(
     docs: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str, float]] | None = None, seed: int = 42
 ) -> DataFrame:
@@ -83,27 +104,17 @@ def mix(
     repeated rows stay or go together.  Texts without words weigh one token.
     Columns of ``docs`` that share a name with an added one are replaced.
     """
-    text = F.coalesce("text", F.lit(""))
-    weighed = docs.withColumns(
-        {"topic": topic(text), "tokens": F.greatest(F.lit(1), F.size(words(text))).cast("long")}
-        | {f"_{m}_cell": F.coalesce(m, F.lit("")) for m in ("source", "lang")}
-    )
-    cells = weighed.groupBy(F.col("_source_cell").alias("source"), F.col("_lang_cell").alias("lang"), "topic").agg(F.sum("tokens").alias("tokens"))
-    rates = rake(store(cells, "mix-counts"), keep, targets).select(
-        F.col("source").alias("_source_cell"), F.col("lang").alias("_lang_cell"), "topic", "rate"
-    )
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    joined = weighed.drop("rate", "kept").join(rates, ["_source_cell", "_lang_cell", "topic"])
-    return joined.withColumn("kept", draw < F.col("rate")).drop("_source_cell", "_lang_cell")
+    return draw(weigh(docs), keep, targets, seed)
 
 
 def draw_mix(docs: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
     """The rows of ``docs`` that are drawn, columns unchanged."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    return mix(docs.select("doc_id", "text", "source", "lang", row), keep, targets).select(rows_where(F.col("kept")))
+    weighed = weigh(docs.select("doc_id", "text", "source", "lang", row)).drop("text", "source", "lang")
+    return draw(weighed, keep, targets).select(rows_where(F.col("kept")))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its cell, its probability and whether it is drawn."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
-    return mix(docs).select("doc_id", "source", "lang", "topic", "tokens", "rate", "kept")
+    return draw(weigh(docs).drop("text")).select("doc_id", "source", "lang", "topic", "tokens", "rate", "kept")
