@@ -62,8 +62,10 @@ def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) ->
     return archive.process_documents(routed, ledger.where(F.col("run_id") < run))
 
 
-def write_run_outputs(spark: SparkSession, processed: DataFrame, out: str) -> None:
-    """Reports, ledger routes, run summary and run log of processed runs.
+def write_run_outputs(spark: SparkSession, processed: DataFrame, out: str, run: int) -> None:
+    """Reports, ledger routes, run summary and run log of the processed run ``run``.
+
+    A run without files gets a summary of zeros that counts as successful.
 
     The run-log time of a run is the latest modification time of its files,
     so a rerun writes the same row.
@@ -75,7 +77,13 @@ def write_run_outputs(spark: SparkSession, processed: DataFrame, out: str) -> No
     )
     write_report_views(stored, f"{out}/reports")
     append_ledger(archive.new_ledger_rows(stored), f"{out}/ledger")
-    summary = archive.run_summary(stored)
+    summary = (
+        spark.range(1)
+        .select(F.lit(run).cast(stored.schema["run_id"].dataType).alias("run_id"))
+        .join(archive.run_summary(stored), "run_id", "left")
+        .fillna(0, ["successes", "failures", "existing", "total"])
+        .fillna(True, ["ok"])
+    )
     write_runs(summary, f"{out}/run_summary")
     run_times = processed.groupBy("run_id").agg(F.max("modification_time").alias("started_at"))
     items = summary.join(run_times, "run_id").select(
@@ -106,7 +114,7 @@ def process_inbox_batch(
     run = default_run_id(ledger) if run_id is None else run_id
     files = scan(read_table(spark, base_dir, "inbox_files"), folder)
     processed = process_files(files, ledger, run)
-    write_run_outputs(spark, processed, job_dir(spark, "process_inbox_batch", base_dir))
+    write_run_outputs(spark, processed, job_dir(spark, "process_inbox_batch", base_dir), run)
     return processed.select(*INBOX_OUTPUT_COLUMNS)
 
 
@@ -122,13 +130,12 @@ def process_folder(
 
     The folder is listed with Spark's binary-file reader (top level only,
     names ending in ``.pdf`` in any case); each file is decoded with
-    ``decoder`` (for PDF files, ``orderlens.sources.inbox.pdf_page_decoder``)
-    and processed like ``process_inbox_batch``.  Outputs go under
+    ``decoder`` and processed like ``process_inbox_batch``.  Outputs go under
     ``out_dir``; source files are left in place.
     """
     listed = read_inbox_folder(spark, folder)
     files = scan(listed, qualified_path(spark, folder))
     files = files.withColumn("file_id", F.xxhash64("path"))
     processed = process_files(files, ledger, run_id, decoder)
-    write_run_outputs(spark, processed, out_dir)
+    write_run_outputs(spark, processed, out_dir, run_id)
     return processed.select(*INBOX_OUTPUT_COLUMNS)

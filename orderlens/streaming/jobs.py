@@ -205,7 +205,7 @@ def start_inbox(
                 own.withColumn("run_id", F.col("run_id").cast("bigint"))
             )
         processed = process_files(listed, filed, run).persist()
-        write_run_outputs(spark, processed, out)
+        write_run_outputs(spark, processed, out, run)
         processed.unpersist()
 
     return (
@@ -216,11 +216,21 @@ def start_inbox(
     )
 
 
+def kept_first_run(spark: SparkSession, ledger: DataFrame, folder: str, checkpoint: str) -> int:
+    """The run number of the stream's first batch, fixed in ``folder`` for as long as its checkpoint lasts.
+
+    A replayed batch so keeps its number, also after the ledger has grown.
+    """
+    if not (_is_dir(spark, checkpoint) and _is_dir(spark, folder)):
+        spark.range(1).select(F.lit(default_run_id(ledger)).cast("long").alias("run_id")).write.mode("overwrite").parquet(folder)
+    return spark.read.schema("run_id long").parquet(folder).first()["run_id"]
+
+
 def process_inbox_stream(spark: SparkSession, base_dir: str, max_files: int | None = 1) -> DataFrame:
     """Inbox files processed incrementally, one run per batch; returns all outcomes."""
     out = job_dir(spark, "process_inbox_stream", base_dir)
     ledger = read_table(spark, base_dir, "archive_ledger")
-    first_run = default_run_id(ledger)
+    first_run = kept_first_run(spark, ledger, f"{out}/first_run", f"{out}/checkpoint")
     files = stream_table(spark, base_dir, "inbox_files", max_files)
     _run(start_inbox(spark, files, ledger, f"{out}/data", f"{out}/checkpoint", first_run))
     records = f"{out}/data/records"

@@ -108,3 +108,25 @@ def test_process_real_folder(spark, scratch_dir):
     c = rows["PN 3_A45000003.pdf"]
     assert (c.folder, c.status, c.reject_reason) == ("LocationB", "Nao Processados", "no_open_line")
     assert sorted(os.listdir(inbox)) == sorted(list(bodies) + ["LocationB"])
+
+
+def test_empty_inbox_gets_a_summary(spark, scratch_dir):
+    from orderlens.plans.inbox import process_folder
+
+    inbox, out = os.path.join(scratch_dir, "no-files"), os.path.join(scratch_dir, "no-files-out")
+    os.makedirs(inbox)
+    ledger = spark.createDataFrame([], "run_id long, site string, status string, file_name string, filed_at timestamp")
+    assert process_folder(spark, inbox, ledger, 7, out).count() == 0
+    rows = spark.read.parquet(f"{out}/run_summary").collect()
+    assert [(r.run_id, r.successes, r.failures, r.existing, r.total, r.ok) for r in rows] == [(7, 0, 0, 0, 0, True)]
+
+
+def test_stream_keeps_its_first_run_number(spark, scratch_dir):
+    from orderlens.streaming.jobs import kept_first_run
+
+    kept, checkpoint = os.path.join(scratch_dir, "first_run"), os.path.join(scratch_dir, "stream-checkpoint")
+    ledger = spark.createDataFrame([(4,)], "run_id long")
+    assert kept_first_run(spark, ledger, kept, checkpoint) == 5
+    os.makedirs(checkpoint)
+    grown = spark.createDataFrame([(4,), (9,)], "run_id long")
+    assert kept_first_run(spark, grown, kept, checkpoint) == 5
