@@ -50,13 +50,15 @@ BESIDE = (
 BOILERPLATE = re.compile(rf"^(?:(?:site|page|top|bottom|left|right|main|user|reader|post|article)[-_])?{BESIDE}(?:$|[-_\d])", re.I)
 
 ENOUGH_PAGES = 3
-MOST_PRINTS = 8
 HOSTS_AT_ONCE = 2000
 
 
 @dataclass
 class Node:
-    """An element, or a text (label ``#``): its text while all pages agree, None once it is a slot."""
+    """An element, or a text (label ``#``): its text while all pages agree, None once it is a slot.
+
+    ``pages`` counts the distinct pages that have the node.
+    """
 
     label: str
     outside: bool = False
@@ -64,6 +66,7 @@ class Node:
     prose: int = 0
     repeated: bool = False
     optional: bool = False
+    pages: int = 1
     children: list[Node] = field(default_factory=list)
 
     def pattern(self) -> str:
@@ -77,12 +80,12 @@ class Node:
 
     def pack(self) -> list:
         flags = self.outside + 2 * self.repeated + 4 * self.optional
-        return [self.label, flags, self.text, self.prose, [c.pack() for c in self.children]]
+        return [self.label, flags, self.text, self.prose, self.pages, [c.pack() for c in self.children]]
 
 
 def unpack(row: list) -> Node:
-    label, flags, text, prose, children = row
-    return Node(label, bool(flags & 1), text, prose, bool(flags & 2), bool(flags & 4), [unpack(c) for c in children])
+    label, flags, text, prose, pages, children = row
+    return Node(label, bool(flags & 1), text, prose, bool(flags & 2), bool(flags & 4), pages, [unpack(c) for c in children])
 
 
 def _element(tag: str, attributes: str, inside_article: bool) -> Node:
@@ -143,30 +146,31 @@ def parse(page: str | None) -> Node:
     return root
 
 
-def align(a: Node, b: Node) -> Node:
-    """The wrapper of everything that ``a`` and ``b`` match."""
-    out = Node(a.label, a.outside and b.outside, None, a.prose + b.prose, a.repeated or b.repeated, a.optional or b.optional)
+def align(a: Node, b: Node, same_page: bool = False) -> Node:
+    """The wrapper of everything that ``a`` and ``b`` match; they come from one page or have no page in common."""
+    pages = a.pages if same_page else a.pages + b.pages
+    out = Node(a.label, a.outside and b.outside, None, a.prose + b.prose, a.repeated or b.repeated, a.optional or b.optional, pages)
     if a.label == "#":
         out.text = a.text if a.text == b.text else None
         return out
     labels = [[c.label for c in n.children] for n in (a, b)]
     for kind, i, j, k, m in SequenceMatcher(None, *labels, autojunk=False).get_opcodes():
         if kind == "equal":
-            out.children += map(align, a.children[i:j], b.children[k:m])
+            out.children += [align(x, y, same_page) for x, y in zip(a.children[i:j], b.children[k:m])]
         else:
             for child in a.children[i:j] + b.children[k:m]:
                 child.optional = True
                 out.children.append(child)
-    out.children = fold(out.children)
+    out.children = fold(out.children, same_page)
     return out
 
 
-def fold(children: list[Node]) -> list[Node]:
+def fold(children: list[Node], same_page: bool) -> list[Node]:
     """Neighbours with the same label become one repeated group."""
     folded: list[Node] = []
     for child in children:
         if folded and folded[-1].label == child.label:
-            folded[-1] = align(folded[-1], child)
+            folded[-1] = align(folded[-1], child, same_page)
             folded[-1].repeated = True
         else:
             folded.append(child)
@@ -177,22 +181,25 @@ def skeleton(node: Node) -> Node:
     """The wrapper of one page: repeated groups folded, prose summed up, texts as short prints."""
     if node.label == "#":
         return Node("#", text=xxhash.xxh3_64_hexdigest(node.text), prose=node.prose)
-    children = fold([skeleton(c) for c in node.children])
+    children = fold([skeleton(c) for c in node.children], same_page=True)
     return Node(node.label, node.outside, prose=sum(c.prose for c in children if not c.outside), children=children)
 
 
-def rules(wrapper: Node, pages: int) -> dict:
-    """Where a host keeps its articles (a path of labels), and the texts of its layout by path."""
+def rules(wrapper: Node) -> dict:
+    """Where a host keeps its articles (a path of labels), and the texts of its layout by path.
+
+    A text belongs to the layout if most pages of the host have it in the same place.
+    """
     layout: dict[str, list[str]] = {}
 
     def constant(node: Node, path: str) -> None:
         for child in node.children:
             if child.label != "#":
                 constant(child, f"{path}/{child.label}")
-            elif child.text and not child.repeated:
+            elif child.text and not child.repeated and 2 * child.pages > wrapper.pages:
                 layout.setdefault(path, []).append(child.text)
 
-    if pages >= ENOUGH_PAGES:
+    if wrapper.pages >= ENOUGH_PAGES:
         constant(wrapper, "")
     return {"article": article_path(wrapper), "layout": layout}
 
@@ -248,25 +255,16 @@ def main_text(page: Node, host_rules: dict | None) -> str:
     return "\n".join(lines)
 
 
-def _grow(known: tuple[Node, set[str]] | None, wrapper: Node, prints: set[str]) -> tuple[Node, set[str]]:
-    if known is None:
-        return wrapper, prints
-    return align(known[0], wrapper), set(sorted(known[1] | prints)[:MOST_PRINTS])
-
-
-def _rows(wrappers: dict[str, tuple[Node, set[str]]]) -> pd.DataFrame:
-    rows = [(host, json.dumps(w.pack()), sorted(prints)) for host, (w, prints) in wrappers.items()]
-    return pd.DataFrame(rows, columns=["host", "wrapper", "prints"])
+def _rows(wrappers: dict[str, Node]) -> pd.DataFrame:
+    return pd.DataFrame([(host, json.dumps(w.pack())) for host, w in wrappers.items()], columns=["host", "wrapper"])
 
 
 def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    wrappers: dict[str, tuple[Node, set[str]]] = {}
+    wrappers: dict[str, Node] = {}
     for batch in batches:
         for host, page in zip(batch["host"], batch["html"]):
-            print_ = xxhash.xxh3_64_hexdigest(page or "")
-            known = wrappers.get(host)
-            if known is None or print_ not in known[1]:
-                wrappers[host] = _grow(known, skeleton(parse(page)), {print_})
+            wrapper = skeleton(parse(page))
+            wrappers[host] = align(wrappers[host], wrapper) if host in wrappers else wrapper
         if len(wrappers) > HOSTS_AT_ONCE:
             yield _rows(wrappers)
             wrappers = {}
@@ -278,14 +276,15 @@ def _host_rules(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     host, known = None, None
 
     def row() -> pd.DataFrame:
-        return pd.DataFrame({"host": [host], "rules": [json.dumps(rules(known[0], len(known[1])))]})
+        return pd.DataFrame({"host": [host], "rules": [json.dumps(rules(known))]})
 
     for batch in batches:
-        for name, wrapper, prints in zip(batch["host"], batch["wrapper"], batch["prints"]):
+        for name, packed in zip(batch["host"], batch["wrapper"]):
             if known is not None and name != host:
                 yield row()
                 known = None
-            host, known = name, _grow(known, unpack(json.loads(wrapper)), set(prints))
+            wrapper = unpack(json.loads(packed))
+            host, known = name, wrapper if known is None else align(known, wrapper)
     if known is not None:
         yield row()
 
@@ -295,10 +294,9 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, rules) of every host in ``pages`` (needs ``url`` and ``html``)."""
-    grown = pages.select(host_of(F.col("url")).alias("host"), "html").mapInPandas(
-        _page_wrappers, "host string, wrapper string, prints array<string>"
-    )
+    """(host, rules) of every host in ``pages`` (needs ``url`` and ``html``); copies of a page count once."""
+    different = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html")).distinct()
+    grown = different.mapInPandas(_page_wrappers, "host string, wrapper string")
     return grown.repartition("host").sortWithinPartitions("host", "wrapper").mapInPandas(_host_rules, "host string, rules string")
 
 
