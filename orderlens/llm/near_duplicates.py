@@ -9,6 +9,11 @@ compared, and only pairs that may be alike leave the task: all of them where
 they are few, else a few spanning forests of the most alike pairs and the links
 to the region's most typical documents, which keep every group in one piece.
 Candidates are confirmed on the full shingle sets.
+
+Where that left pairs out, all pairs of the region that may be alike and whose
+documents are still in different groups are then confirmed too.  Groups are
+large where documents are much alike, so few pairs are left there; only
+documents that are all nearly alike enough, but not linked, leave many.
 """
 
 from __future__ import annotations
@@ -105,8 +110,8 @@ def _typical(codes: np.ndarray) -> np.ndarray:
     return np.argsort(-(codes == common).sum(axis=1), kind="stable")[:HUBS]
 
 
-def region_pairs(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Pairs of rows of one region that may be alike (see the module's text)."""
+def region_pairs(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Pairs of rows of one region that may be alike (see the module's text), and whether these are all."""
     n, least = len(codes), int(LEAST_AGREEMENT * HASHES)
     agreement = np.zeros((n, n), np.int16)
     for column in codes.T if n > 48 else ():
@@ -118,10 +123,10 @@ def region_pairs(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     np.fill_diagonal(agreement, 0)
     found = np.argwhere(np.triu(agreement >= least))
     if len(found) <= (HUBS + FORESTS) * n:
-        return found
+        return found, True
     hubs = _typical(codes)
     to_hubs = np.argwhere(agreement[:, hubs] >= least)
-    return np.concatenate([_forests(agreement, least), np.column_stack([to_hubs[:, 0], hubs[to_hubs[:, 1]]])])
+    return np.concatenate([_forests(agreement, least), np.column_stack([to_hubs[:, 0], hubs[to_hubs[:, 1]]])]), False
 
 
 def _regions(labels: np.ndarray, codes: np.ndarray, start: int, end: int, depth: int) -> Iterator[np.ndarray]:
@@ -147,15 +152,18 @@ def _regions(labels: np.ndarray, codes: np.ndarray, start: int, end: int, depth:
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Candidate pairs from rows in the order of (order, label); a region may span batches."""
+    """Candidate pairs from rows in the order of (order, label); a region may span batches.
+
+    Regions of which pairs may be missing follow as ``unfinished`` rows, with the region as ``a`` and ``b``.
+    """
     carried: pd.DataFrame | None = None
+    unfinished: set[int] = set()
 
     def pairs(rows: pd.DataFrame, last: bool) -> tuple[pd.DataFrame, pd.DataFrame | None]:
         labels = np.frombuffer(b"".join(rows["label"]), ">u4").reshape(-1, DEPTH)
         codes = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, HASHES)
-        keys, sizes, order = rows["key"].to_numpy(), rows["n_shingles"].to_numpy(), rows["tree"].to_numpy()
-        changed = (order[1:] != order[:-1]) | (labels[1:, :FIRST_DEPTH] != labels[:-1, :FIRST_DEPTH]).any(axis=1)
-        bounds = [0, *(1 + np.flatnonzero(changed)).tolist(), len(rows)]
+        keys, sizes, regions = rows["key"].to_numpy(), rows["n_shingles"].to_numpy(), rows["region"].to_numpy()
+        bounds = [0, *(1 + np.flatnonzero(regions[1:] != regions[:-1])).tolist(), len(rows)]
         rest = None
         if not last:
             start = bounds[-2]
@@ -165,21 +173,75 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rest = rows.iloc[-BLOCK:]
         found = [np.empty((0, 2), np.int64)]
         for a, b in zip(bounds, bounds[1:]):
+            if b - a > BLOCK:
+                unfinished.add(int(regions[a]))
             if b - a > 1:
                 for part in _regions(labels, codes, a, b, FIRST_DEPTH):
-                    found.append(part[region_pairs(codes[part], sizes[part])])
+                    proposed, complete = region_pairs(codes[part], sizes[part])
+                    found.append(part[proposed])
+                    if not complete:
+                        unfinished.add(int(regions[a]))
         at = np.concatenate(found)
         x, y = keys[at[:, 0]], keys[at[:, 1]]
-        out = pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)}).drop_duplicates()
+        out = pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y), "unfinished": False}).drop_duplicates()
         return out[out["a"] != out["b"]], rest
 
     for batch in batches:
         rows = batch if carried is None else pd.concat([carried, batch], ignore_index=True)
         if len(rows):
+            if carried is None:  # the task before may have the start of this region
+                unfinished.add(int(rows["region"].iloc[0]))
             found, carried = pairs(rows, last=False)
             yield found
     if carried is not None:
         yield pairs(carried, last=True)[0]
+    ids = np.array(sorted(unfinished), np.int64)
+    yield pd.DataFrame({"a": ids, "b": ids, "unfinished": True})
+
+
+def _between_groups(cell: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of a ``probe`` row and another row that may be alike and are in different groups."""
+    probes, others = cell[cell["probe"]], cell[~cell["probe"]]
+    p, q = (np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, HASHES) for rows in (probes, others))
+    agreement = np.zeros((len(p), len(q)), np.uint8)
+    for x, y in zip(p.T, q.T):
+        agreement += x[:, None] == y[None, :]
+
+    def both(column: str) -> tuple[np.ndarray, np.ndarray]:
+        return probes[column].to_numpy()[:, None], others[column].to_numpy()[None, :]
+
+    (a, b), (m, n), (g, h) = both("key"), both("n_shingles"), both("group")
+    wanted = (agreement >= int(LEAST_AGREEMENT * HASHES)) & (g != h) & (100 * np.minimum(m, n) >= SIMILARITY_PERCENT * np.maximum(m, n))
+    # Two rows outside the main group meet twice, as each is a probe.
+    wanted &= (a < b) | ~others["aside"].to_numpy()[None, :]
+    i, j = np.nonzero(wanted)
+    x, y = a[i, 0], b[0, j]
+    return pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+
+
+def _remaining_pairs(rows: DataFrame) -> DataFrame:
+    """All pairs inside a ``region`` that may be alike and whose rows are in different groups.
+
+    Rows outside the region's main group (``aside``) are compared with all its
+    rows, in cells of about ``BLOCK`` by ``BLOCK`` rows.
+    """
+    counts = rows.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
+    regions = counts.groupBy("region").agg(F.sum("n").alias("n_rows"), F.max(F.struct("n", "group")).alias("main")).where("n_rows > main.n")
+    rows = rows.join(regions, "region").select(
+        "region",
+        "key",
+        "n_shingles",
+        "codes",
+        "group",
+        (F.col("group") != F.col("main.group")).alias("aside"),
+        F.ceil(F.col("n_rows") / BLOCK).alias("across"),
+        F.ceil((F.col("n_rows") - F.col("main.n")) / BLOCK).alias("down"),
+    )
+    column, line = F.expr("pmod(xxhash64(key), across)"), F.expr("pmod(xxhash64(key), down)")
+    others = rows.withColumns({"probe": F.lit(False), "column": column}).withColumn("line", F.explode(F.expr("sequence(0L, down - 1)")))
+    probes = rows.where("aside").withColumns({"probe": F.lit(True), "line": line}).withColumn("column", F.explode(F.expr("sequence(0L, across - 1)")))
+    cells = others.unionByName(probes).drop("across", "down").groupBy("region", "column", "line")
+    return cells.applyInPandas(_between_groups, "a long, b long").distinct()
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -198,6 +260,23 @@ def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[alike, ["a", "b"]]
 
 
+def _forest(sets: DataFrame) -> DataFrame:
+    """Each row once for every order, with its ``label`` there and the ``region`` that the label starts with."""
+    trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
+    labelled = trees.withColumn("label", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})")).drop("signature")
+    return labelled.withColumn("region", F.expr(f"xxhash64(tree, substring(label, 1, {4 * FIRST_DEPTH}))"))
+
+
+def _links(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets are alike."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    texts = keyed.join(wanted, "key", "left_semi")
+    sets = store(texts.mapInPandas(_sets, "key long, shingles binary"), "shingle-sets")
+    x = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
+    y = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(_confirmed, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -210,25 +289,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
     signed = store(keyed.mapInPandas(_signed, "key long, n_shingles long, set_id binary, signature binary"), "signatures")
     distinct = signed.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("key", "n_shingles", "signature")).alias("d"))
-    distinct = store(distinct.select("set_id", "d.*"), "distinct-sets")
-
     # The last byte of each hash is enough to compare two signatures.
     codes = F.unhex(F.regexp_replace(F.hex("signature"), "......(..)", "$1"))
-    forest = distinct.select("key", "n_shingles", "signature", codes.alias("codes"), F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("tree"))
-    forest = forest.withColumn("label", F.expr(f"substring(signature, tree * {4 * DEPTH} + 1, {4 * DEPTH})")).drop("signature")
-    in_order = forest.repartitionByRange(n, "tree", F.expr("substring(label, 1, 16)")).sortWithinPartitions("tree", "label", "key")
-    pairs = store(in_order.mapInPandas(_candidates, "a long, b long").distinct(), "candidates")
+    distinct = store(distinct.select("set_id", "d.*").withColumn("codes", codes), "distinct-sets")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = keyed.join(wanted, "key", "left_semi")
-    sets = store(texts.mapInPandas(_sets, "key long, shingles binary"), "shingle-sets")
-    x = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
-    y = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
-    links = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(_confirmed, "a long, b long")
+    forest = _forest(distinct.drop("set_id"))
+    in_order = forest.repartitionByRange(n, "tree", F.expr("substring(label, 1, 16)")).sortWithinPartitions("tree", "label", "key")
+    proposed = store(in_order.mapInPandas(_candidates, "a long, b long, unfinished boolean").distinct(), "candidates")
+    pairs = proposed.where("not unfinished").select("a", "b")
 
     # A set's first document stands for all; rows of one id are tied together by the id.
     same = signed.join(distinct.select("set_id", F.col("key").alias("a")), "set_id").select("a", F.col("key").alias("b")).where("a != b")
-    groups = components(links.unionByName(same))
+    groups = components(_links(pairs, keyed).unionByName(same))
+
+    grouped = distinct.join(groups, distinct["key"] == groups["node"], "left").withColumn("group", F.coalesce("component", "key"))
+    unfinished = proposed.where("unfinished").select(F.col("a").alias("region")).distinct()
+    crowded = _forest(grouped.select("key", "n_shingles", "signature", "codes", "group")).join(unfinished, "region", "left_semi")
+    remaining = store(_remaining_pairs(store(crowded.drop("tree", "label"), "crowded-regions")).join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
+    if not remaining.isEmpty():
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_links(remaining, keyed)))
+
     component = F.coalesce("component", "key")
     return signed.join(groups, signed["key"] == groups["node"], "left").select(
         F.when(F.col("key") != NO_ID, F.col("key")).alias("doc_id"),

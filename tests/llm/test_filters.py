@@ -77,6 +77,14 @@ def test_near_duplicates_equal_brute_force(docs):
     assert got == {i: (len(s), root[i], root[i] == i) for i, s in sets.items()}
 
 
+def test_pairs_among_documents_that_are_nearly_alike_enough(docs):
+    # All share 100 shingles: 72 % with any other document, 78 % with the one of the same pair.
+    shared = prose(1, 104)
+    rows = [(i, " ".join([shared, *(f"pair{i // 2}-{k}" for k in range(4)), *(f"own{i}-{k}" for k in range(15))])) for i in range(240)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs(rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(240)}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i % 50, 20), "en", "big" if i % 4 else "small", 0, "", 0) for i in range(4000)]
     mixed = mix(spark.createDataFrame(rows, SCHEMA), keep=0.4, targets={"source": {"big": 0.5, "small": 0.5}})
