@@ -319,9 +319,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each group of near duplicates (the smallest id), columns unchanged."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of ``docs`` for each group of near duplicates (the smallest id, NULL last), columns unchanged.
+
+    Only texts decide: rows without an id, or with the same one, are documents of their own.
+    """
+    rows = store(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), "rows")
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(ids, "key")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    gone = ids.select("key").join(kept, "key", "left_anti")
+    return rows.join(gone, "key", "left_anti").select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

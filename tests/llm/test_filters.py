@@ -85,6 +85,13 @@ def test_pairs_among_documents_that_are_nearly_alike_enough(docs):
     assert got == {i: i - i % 2 for i in range(240)}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(docs):
+    a, b, c, d, e = (prose(50 + i, 40) for i in range(5))
+    rows = [(None, a), (None, a), (None, b), (4, c), (4, c), (4, d), (9, e), (3, e), (None, e)]
+    left = [(r.doc_id, r.text) for r in drop_near_duplicates(docs(rows)).collect()]
+    assert sorted(left, key=str) == sorted([(None, a), (None, b), (4, c), (4, d), (3, e)], key=str)
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, prose(i % 50, 20), "en", "big" if i % 4 else "small", 0, "", 0) for i in range(4000)]
     mixed = mix(spark.createDataFrame(rows, SCHEMA), keep=0.4, targets={"source": {"big": 0.5, "small": 0.5}})
