@@ -1,9 +1,9 @@
 """Groups of spelling variants: the words of a corpus that are one edit apart.
 
-The words form a trie, stored as a table of nodes with their next letters.  A
+The words form a trie, stored as a table of edges from node to node.  A
 search state is (word, position, node, edits): the letters of ``word`` before
 ``position`` lead to ``node`` with so many edits.  Level by level, all states
-are joined with the nodes of their depth and move on by one letter; a state
+are joined with the edges of their depth and move on by one letter; a state
 without an edit may spend one.  States with one edit that end together with a
 word of the trie have found a neighbour.
 
@@ -64,54 +64,37 @@ def _spelled(words: DataFrame) -> DataFrame:
     return words.select(F.inline(F.array(forwards, backwards)))
 
 
-def _trie(spelled: DataFrame) -> DataFrame:
-    """``depth``, ``node`` (the letters so far) and ``next``: from each next letter to those that may follow it."""
-    depths = spelled.select("letters", F.explode(F.sequence(F.lit(LEAST_LETTERS // 2 + 1), F.length("letters") - 1)).alias("depth"))
-    steps = depths.select(
-        "depth",
-        F.expr("substring(letters, 1, depth)").alias("node"),
-        F.expr("substring(letters, depth + 1, 1)").alias("letter"),
-        F.expr("substring(letters, depth + 2, 1)").alias("after"),
-    )
-    letters = steps.groupBy("depth", "node", "letter").agg(F.array_join(F.collect_set("after"), "").alias("after"))
-    return letters.groupBy("depth", "node").agg(F.map_from_entries(F.collect_list(F.struct("letter", "after"))).alias("next"))
-
-
-# Moves of a state over its node: along its own letter; or, where there was no
-# edit yet, over a later letter of the alphabet in place of its own (the other
-# word finds the earlier one), or along its next letter, leaving out its own.
-# A letter is only taken if the one that is needed then may follow it.
-_MOVES = f"""
-    CASE WHEN edits = 1 THEN
-        IF(map_contains_key(next, own) AND (own = '{END}' OR contains(next[own], after)), array(struct(position + 1 AS position, concat(node, own) AS node)), array())
-    WHEN own != '{END}' THEN concat(
-        transform(
-            filter(map_entries(next), e -> e.key > own AND contains(e.value, after)),
-            e -> struct(position + 1 AS position, concat(node, e.key) AS node)),
-        IF(after != own AND map_contains_key(next, after) AND (after = '{END}' OR contains(next[after], later)),
-            array(struct(position + 2 AS position, concat(node, after) AS node)), array()))
-    ELSE array() END
-"""
+def _letter(i: int) -> Column:
+    """The ``i``-th letter after the position of a state; "" behind the end."""
+    return F.expr(f"substring(letters, position + {i}, 1)")
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
     """Pairs of words of at most ``LONGEST`` letters that are one edit apart, each once."""
-    spelled = store(_spelled(words.where(F.length("word") <= LONGEST)), "spelled")
-    trie = store(_trie(spelled).sortWithinPartitions("depth"), "trie")
-    deepest = spelled.agg(F.max(F.length("letters"))).first()[0] or 0
-    carried, found = None, []
-    for depth in range(LEAST_LETTERS // 2 + 1, deepest):
-        # A state without an edit follows its own word, so it is read off the word.
-        states = spelled.where((F.col("start") <= depth) & (F.length("letters") > depth + 1)).select(
-            "letters", F.lit(depth).alias("position"), F.expr(f"substring(letters, 1, {depth})").alias("node"), F.lit(0).alias("edits")
-        )
-        if carried is not None:
-            states = states.unionByName(carried)
-        states = states.select("*", *[F.expr(f"substring(letters, position + {i}, 1)").alias(c) for i, c in ((1, "own"), (2, "after"), (3, "later"))])
-        joined = states.join(trie.where(F.col("depth") == depth).select("node", "next"), "node")
-        moved = store(joined.select("letters", F.expr(f"inline({_MOVES})")).withColumn("edits", F.lit(1)), "frontier")
+    spelled = _spelled(words.where(F.length("word") <= LONGEST))
+    positions = spelled.select("letters", F.explode(F.expr("sequence(start, length(letters) - 1)")).alias("position"))
+    # States without an edit: each word leads to the node of its own first letters.
+    unedited = store(positions.withColumn("node", F.expr("substring(letters, 1, position)")).sortWithinPartitions("position"), "unedited")
+    edges = unedited.select(F.col("position").alias("depth"), "node", _letter(1).alias("letter"), _letter(2).alias("after")).distinct()
+    edges = store(edges.sortWithinPartitions("depth"), "edges")
+
+    first, last = edges.agg(F.min("depth"), F.max("depth")).first()
+    frontier, found = None, []
+    for depth in range(first, last + 1) if last else ():
+        here = unedited.where((F.col("position") == depth) & (_letter(1) != END))
+        # A later letter of the alphabet in place of the own one; the other word finds the earlier one.
+        replaced = here.select("letters", "node", _letter(1).alias("beyond"), F.lit(None).cast("string").alias("wanted"), _letter(2).alias("after"), (F.col("position") + 1).alias("position"))
+        # The next letter, leaving out the own one; of equal letters in a row the last is left out.
+        deleted = here.where(_letter(1) != _letter(2)).select("letters", "node", F.lit("").alias("beyond"), _letter(2).alias("wanted"), _letter(3).alias("after"), (F.col("position") + 2).alias("position"))
+        moves = replaced.unionByName(deleted)
+        if frontier is not None:  # after an edit, only the own letter is left
+            moves = moves.unionByName(frontier.select("letters", "node", F.lit("").alias("beyond"), _letter(1).alias("wanted"), _letter(2).alias("after"), (F.col("position") + 1).alias("position")))
+        # Moves that the letter after the next one rules out are not made.
+        joined = moves.join(edges.where(F.col("depth") == depth).drop("depth"), ["node", "after"])
+        taken = joined.where("letter = wanted OR (wanted IS NULL AND letter > beyond)")
+        moved = store(taken.select("letters", "position", F.concat("node", "letter").alias("node")), "frontier")
         ended = F.col("node").endswith(END)
-        carried = moved.where(~ended)
+        frontier = moved.where(~ended)
         found.append(moved.where(ended).select("letters", "node"))
     if not found:
         return words.sparkSession.createDataFrame([], PAIR)
