@@ -108,29 +108,37 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def archive_merge(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ledger after filing this table's documents: one row per key.
+def filings(routed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every time a name was put into a place of the archive: by a document, or by a ledger row.
 
-    ``first_run_id`` is the smallest run of any route to the key;
-    ``from_docs`` is true when no ledger row of the key has a run at or below
-    it; ``filings`` counts document routes plus distinct ledger rows.
+    Exact copies of ledger rows are one filing.  Documents that no run has
+    picked up are left out.
     """
-    docs = outcomes.where(F.col("run_id").isNotNull()).select(
-        *ARCHIVE_KEY, "run_id", F.lit(False).alias("_ledger")
-    )
-    led = (
-        ledger.distinct()
-        .select(F.col("site").alias("folder"), "status", "file_name", "run_id", F.lit(True).alias("_ledger"))
-    )
-    merged = docs.unionByName(led).groupBy(*ARCHIVE_KEY).agg(
+    docs = routed.where(F.col("run_id").isNotNull()).select(*ARCHIVE_KEY, "run_id", "doc_id", F.lit(None).cast("timestamp").alias("filed_at"))
+    entries = ledger.select(F.col("site").alias("folder"), "status", "file_name", "run_id", F.lit(None).cast("long").alias("doc_id"), F.col("filed_at").cast("timestamp"))
+    return docs.unionByName(entries.distinct())
+
+
+def ledger_state(filings: DataFrame) -> DataFrame:
+    """The ledger after all filings: one row per key.
+
+    ``first_run_id`` is the smallest run of any filing; ``from_docs`` is true
+    when no ledger row of the key has a run at or below it.
+    """
+    merged = filings.groupBy(*ARCHIVE_KEY).agg(
         F.min("run_id").alias("first_run_id"),
-        F.min(F.when(F.col("_ledger"), F.col("run_id"))).alias("_first_ledger_run"),
+        F.min(F.when(F.col("doc_id").isNull(), F.col("run_id"))).alias("_first_ledger_run"),
         F.count(F.lit(1)).alias("filings"),
     )
     from_docs = F.col("_first_ledger_run").isNull() | (F.col("_first_ledger_run") > F.col("first_run_id"))
     return merged.select(*ARCHIVE_KEY, "first_run_id", from_docs.alias("from_docs"), "filings")
 
 
+def archive_merge(routed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ledger after filing these documents, without storing it."""
+    return ledger_state(filings(routed, ledger))
+
+
 def new_ledger_rows(outcomes: DataFrame) -> DataFrame:
     """Routes this run files for the first time (not existing), as ledger rows."""
     return outcomes.where(~F.col("existing")).select(

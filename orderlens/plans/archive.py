@@ -11,6 +11,7 @@ from orderlens.operators.reports import categories_present
 from orderlens.plans.documents import parsed_docs
 from orderlens.plans.downloads import all_download_reports
 from orderlens.session import job_dir, new_job_dir
+from orderlens.sinks.keyed import KeyedTable
 from orderlens.sinks.writers import (
     append_ledger,
     append_run_log,
@@ -93,16 +94,25 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.run_summary(outcomes(spark, base_dir))
 
 
-def archive_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The archive ledger merged with this table's routes, one row per key.
+def file_documents(routed: DataFrame, ledger: DataFrame, path: str) -> DataFrame:
+    """Merge filings into the archive table at ``path`` and return the ledger that it makes up.
 
-    The merged ledger is written (overwritten) as a table keyed by folder,
-    status and file name; source documents are never touched.
+    The table is keyed by folder, status and file name.  Only filings that it
+    doesn't have yet are added, to the buckets of their keys, so filing the same
+    documents again changes nothing.  Buckets with many small files are
+    gathered now and then.  Source documents are never touched.
     """
-    merged = archive.archive_merge(outcomes(spark, base_dir), ledger(spark, base_dir))
-    path = job_dir(spark, "archive_documents", base_dir)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(merged.schema).parquet(path)
+    new = archive.filings(routed, ledger)
+    table = KeyedTable(routed.sparkSession, path, new.schema, archive.ARCHIVE_KEY, new.columns)
+    table.add(new)
+    table.compact()
+    return archive.ledger_state(table.read())
+
+
+def archive_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive ledger merged with this table's routes, one row per folder, status and file name."""
+    routed = archive.route_documents(parsed_docs(spark, base_dir))
+    return file_documents(routed, ledger(spark, base_dir), job_dir(spark, "archive_documents", base_dir))
 
 
 def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderlens.operators import insights
 from orderlens.operators.documents import PAYMENT_TERMS, order_records, where_derived, with_parsed_dates
 from orderlens.plans.documents import parsed_docs
-from orderlens.session import job_dir
 from orderlens.sources.tables import read_table
 
 
@@ -16,18 +15,6 @@ def records_with_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_records(parsed_docs(spark, base_dir), ("doc_id", "run_id", "received_at"))
 
 
-def current_order_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current price, term, validity end and cancellation of every order.
-
-    The state is also written as a table keyed by order code; rewriting it
-    from the same documents gives the same table.
-    """
-    state = insights.current_order_state(records_with_arrival(spark, base_dir))
-    path = job_dir(spark, "order_state", base_dir)
-    state.write.mode("overwrite").parquet(path)
-    return spark.read.schema(state.schema).parquet(path)
-
-
 def price_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each order's price changes in arrival order with the relative change."""
     return insights.price_change_history(records_with_arrival(spark, base_dir))
