@@ -173,6 +173,29 @@ def select_orders(listing: DataFrame, requests: DataFrame, fetches: DataFrame) -
     )
 
 
+def build_fetch_list(
+    runs: DataFrame, listing: DataFrame, requests: DataFrame, fetches: DataFrame, order_links: DataFrame
+) -> DataFrame:
+    """What each download run has to fetch: every order once, with its last document link.
+
+    Runs for all orders take what their own full searches listed.  Runs for
+    requested parts take all listed orders of these parts, or the queue of
+    pending orders if no part was requested.  Orders without a document link
+    stay in the list.
+    """
+    searched = listing.where(F.col("search_term").isNull()).join(_runs_of(runs, ALL_ORDERS_ROUTINE), "run_id", "left_semi")
+    part_runs = _runs_of(runs, REQUESTED_ROUTINE)
+    asked = requests.join(part_runs, "run_id", "left_semi").select("run_id", "part_number").distinct()
+    requested = listed_orders(listing).join(asked, "part_number")
+    # The list of runs is short: one row per start of the tool.
+    without = sorted(r["run_id"] for r in part_runs.join(asked, "run_id", "left_anti").collect())
+    queue = pending_orders(listing, fetches).withColumn("run_id", F.explode(F.lit(without).cast("array<bigint>")))
+    columns = ["run_id", "part_number", "order_label"]
+    orders = searched.select(*columns).distinct().unionByName(requested.select(*columns)).unionByName(queue.select(*columns))
+    links = last_pdf_link(order_links).select("part_number", "order_label", "link_pos", "url")
+    return orders.join(links, ["part_number", "order_label"], "left").select(*columns, "link_pos", "url")
+
+
 def unmatched_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """A failed-search row per (run, requested part) that no listing row has."""
     listed_parts = listing.select("part_number").distinct()

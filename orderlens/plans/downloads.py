@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import downloads as dl
 from orderlens.operators.documents import order_records, parse_documents
 from orderlens.operators.archive import route_documents
-from orderlens.session import job_dir, new_job_dir
+from orderlens.session import job_dir, new_job_dir, store
 from orderlens.sinks.writers import store_bodies, write_records, write_report_views, write_runs
 from orderlens.sources.inbox import decode_documents
 from orderlens.sources.listing import parse_listing as parse_pages
@@ -120,39 +120,45 @@ def _runs(spark, base_dir):
     return read_table(spark, base_dir, "runs")
 
 
+def build_fetch_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders that each download run has to fetch, with their last document links."""
+    return _fetch_list(spark, base_dir, _runs(spark, base_dir))
+
+
+def _fetch_list(spark: SparkSession, base_dir: str, runs: DataFrame) -> DataFrame:
+    links = read_table(spark, base_dir, "order_links")
+    return dl.build_fetch_list(runs, listing(spark, base_dir), requests(spark, base_dir), fetches(spark, base_dir), links)
+
+
 def download_all_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report of the all-orders download runs, with general search misses.
 
-    Also writes the report parts, the body store and the run summaries of
-    these runs under the job folder.
+    Also writes, under the job folder, what these runs had to fetch, the report
+    parts, the body store and a summary of every run.
     """
-    report = dl.download_all_orders(_runs(spark, base_dir), listing(spark, base_dir), fetches(spark, base_dir))
-    _write_download_run(spark, base_dir, "download_all_orders", report)
-    return report
+    runs = _runs(spark, base_dir).where(F.col("routine") == dl.ALL_ORDERS_ROUTINE)
+    report = dl.download_all_orders(runs, listing(spark, base_dir), fetches(spark, base_dir))
+    return _write_download_runs(spark, base_dir, "download_all_orders", runs, report)
 
 
 def download_requested_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report of the requested-parts download runs, with a miss per unlisted part.
 
-    Also writes the report parts, the body store and the run summaries.
+    Writes the same tables as the job for all orders.
     """
-    report = dl.download_requested_parts(
-        _runs(spark, base_dir), requests(spark, base_dir), listing(spark, base_dir), fetches(spark, base_dir)
-    )
-    _write_download_run(spark, base_dir, "download_requested_parts", report)
-    return report
+    runs = _runs(spark, base_dir).where(F.col("routine") == dl.REQUESTED_ROUTINE)
+    report = dl.download_requested_parts(runs, requests(spark, base_dir), listing(spark, base_dir), fetches(spark, base_dir))
+    return _write_download_runs(spark, base_dir, "download_requested_parts", runs, report)
 
 
-def _write_download_run(spark, base_dir, job, report):
+def _write_download_runs(spark: SparkSession, base_dir: str, job: str, runs: DataFrame, report: DataFrame) -> DataFrame:
     out = new_job_dir(spark, job, base_dir)
+    report = store(report, "download-report")
+    write_runs(_fetch_list(spark, base_dir, runs), f"{out}/fetch_list", tiebreak=("part_number", "order_label"))
     write_runs(_report_sheets(report), f"{out}/report", ("run_id", "report_part"), fmt="csv", header="true")
-    runs_of_report = report.select("run_id").distinct()
-    bodies = dl.store_downloads(fetches(spark, base_dir).join(runs_of_report, "run_id", "left_semi"))
-    store_bodies(bodies, f"{out}/store")
-    empty = spark.createDataFrame([], report.schema)
-    is_all = job == "download_all_orders"
-    summary = dl.download_summary(_runs(spark, base_dir), report if is_all else empty, empty if is_all else report)
-    write_runs(summary.join(runs_of_report, "run_id", "left_semi"), f"{out}/summary")
+    store_bodies(dl.store_downloads(fetches(spark, base_dir).join(runs, "run_id", "left_semi")), f"{out}/store")
+    write_runs(dl.download_summary(runs, report, spark.createDataFrame([], report.schema)), f"{out}/summary")
+    return report
 
 
 def _report_sheets(report: DataFrame) -> DataFrame:
