@@ -27,6 +27,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm.text import read
 
@@ -47,9 +48,18 @@ def byte_pairs(tokenizer_dir: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@functools.cache
+def slow_byte_pairs(tokenizer_dir: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
+
+
 def token_ids(text: str | None, tokenizer_dir: str) -> np.ndarray:
     """The ids of ``text`` and the end id."""
-    return np.append(byte_pairs(tokenizer_dir).encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+    try:
+        ids = byte_pairs(tokenizer_dir).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # the faster library gives up on white space of some 100,000 characters
+        ids = slow_byte_pairs(tokenizer_dir).encode(text, add_special_tokens=False).ids
+    return np.append(ids, END_ID).astype("<u4")
 
 
 @functools.cache
