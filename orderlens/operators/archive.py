@@ -114,8 +114,9 @@ def filings(routed: DataFrame, ledger: DataFrame) -> DataFrame:
     Exact copies of ledger rows are one filing.  Documents that no run has
     picked up are left out.
     """
-    docs = routed.where(F.col("run_id").isNotNull()).select(*ARCHIVE_KEY, "run_id", "doc_id", F.lit(None).cast("timestamp").alias("filed_at"))
-    entries = ledger.select(F.col("site").alias("folder"), "status", "file_name", "run_id", F.lit(None).cast("long").alias("doc_id"), F.col("filed_at").cast("timestamp"))
+    no_time = F.lit(None).cast(ledger.schema["filed_at"].dataType)
+    docs = routed.where(F.col("run_id").isNotNull()).select(*ARCHIVE_KEY, "run_id", "doc_id", no_time.alias("filed_at"))
+    entries = ledger.select(F.col("site").alias("folder"), "status", "file_name", "run_id", F.lit(None).cast("long").alias("doc_id"), "filed_at")
     return docs.unionByName(entries.distinct())
 
 
