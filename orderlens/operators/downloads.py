@@ -311,46 +311,26 @@ def download_summary(runs: DataFrame, all_orders: DataFrame, requested: DataFram
 def drain_order_queue(listing: DataFrame, fetches: DataFrame) -> DataFrame:
     """Work the queue round by round and count the attempts each order used.
 
-    Round r gives every pending order its r-th attempt; a 2xx removes it, and
-    the process stops after the first round that removes nothing.  With
-    ``s`` an order's first successful attempt number, round r removes the
-    orders with ``s = r``, so the process stops at R = the smallest positive
-    integer that is no order's ``s``.  Orders with ``s < R`` drain after
-    ``s`` attempts; the others used ``min(attempts, R)``.  Everything is
-    computed with aggregations, never by replaying rounds.
+    Each round gives every pending order its next attempt, and a 2xx removes
+    it, until no pending order has an attempt left.  So an order uses its
+    attempts up to the first successful one, or all of them.  Both numbers come
+    from aggregations; no rounds are replayed.
     """
-    queue = listed_orders(listing)
+    order = ["part_number", "order_label"]
     attempts = fetches.select(
         strip_ws(F.col("part_number")).alias("part_number"),
         "order_label",
         "fetch_seq",
         is_2xx("status_code").alias("ok"),
-    ).join(queue, ["part_number", "order_label"], "left_semi")
-    per_order = attempts.groupBy("part_number", "order_label").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(F.col("ok"), F.col("fetch_seq"))).alias("first_ok_seq"),
     )
-    first_ok_rank = (
-        attempts.join(per_order.where(F.col("first_ok_seq").isNotNull()), ["part_number", "order_label"])
-        .groupBy("part_number", "order_label")
-        .agg(count_if(F.col("fetch_seq") <= F.col("first_ok_seq")).alias("s"))
-    )
-    ranks = first_ok_rank.select("s").distinct()
-    candidates = ranks.select((F.col("s") + 1).alias("s")).unionByName(
-        ranks.sparkSession.range(1, 2).select(F.col("id").alias("s"))
-    )
-    stop_round = candidates.join(ranks, "s", "left_anti").agg(F.min("s")).scalar()
-    orders = queue.join(per_order, ["part_number", "order_label"], "left").join(
-        first_ok_rank, ["part_number", "order_label"], "left"
-    )
-    drained = F.coalesce(F.col("s") < stop_round, F.lit(False))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    return orders.select(
-        "part_number",
-        "order_label",
-        F.when(drained, F.col("s")).otherwise(F.least(n, stop_round)).cast("bigint").alias("attempts"),
-        drained.alias("drained"),
-        F.when(drained, F.col("first_ok_seq")).alias("drained_seq"),
+    removed = attempts.where("ok").groupBy(*order).agg(F.min("fetch_seq").alias("drained_seq"))
+    used = attempts.join(removed, order, "left").where("drained_seq IS NULL OR fetch_seq <= drained_seq")
+    per_order = used.groupBy(*order).agg(F.count(F.lit(1)).alias("attempts"), F.min("drained_seq").alias("drained_seq"))
+    return listed_orders(listing).join(per_order, order, "left").select(
+        *order,
+        F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("drained_seq").isNotNull().alias("drained"),
+        "drained_seq",
     )
 
 

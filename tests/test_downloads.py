@@ -54,21 +54,15 @@ def _brute_drain(queue, attempts):
     pending = set(queue)
     used = {q: 0 for q in queue}
     drained = {}
-    while True:
-        removed = False
+    while any(used[q] < len(attempts.get(q, [])) for q in pending):
         for q in sorted(pending):
-            seqs = attempts.get(q, [])
-            if used[q] < len(seqs):
-                seq, ok = seqs[used[q]]
+            if used[q] < len(attempts.get(q, [])):
+                seq, ok = attempts[q][used[q]]
                 used[q] += 1
                 if ok:
                     drained[q] = seq
-        for q in drained:
-            if q in pending:
-                pending.discard(q)
-                removed = True
-        if not removed:
-            return used, drained
+                    pending.discard(q)
+    return used, drained
 
 
 def test_drain_matches_round_replay(spark):
@@ -79,6 +73,8 @@ def test_drain_matches_round_replay(spark):
         ("P2", "O3"): [(4, False), (5, False), (6, False), (7, True)],
         ("P2", "O4"): [],
         ("P3", "O5"): [(8, False), (9, False), (10, True)],
+        ("P3", "O6"): [(11, False), (12, False), (13, False), (14, False), (15, False), (16, True), (17, True)],
+        ("P3", "O7"): [(18, False), (19, False)],
     }
     queue = list(attempts)
     rows = []
