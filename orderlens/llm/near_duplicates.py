@@ -5,25 +5,27 @@ once.  The MinHash signatures of the distinct sets are sorted in several
 orders, each led by hashes of its own.  Documents that share a prefix with
 their neighbours in an order form a region; where a region is crowded, a longer
 prefix is asked for, so depth follows density.  Inside a region signatures are
-compared, and only pairs that may be alike leave the task: all of them where
-they are few, else a few spanning forests of the most alike pairs and the links
-to the region's most typical documents, which keep every group in one piece.
-Candidates are confirmed on the full shingle sets.
-
-Where that left pairs out, all pairs of the region that may be alike and whose
-documents are still in different groups are then confirmed too.  Groups are
-large where documents are much alike, so few pairs are left there; only
-documents that are all nearly alike enough, but not linked, leave many.
+compared, and pairs that may be alike leave the task: all of them where they
+are few, else spanning forests, which keep in one piece what may belong
+together.  The pieces of all orders make clusters: documents of different
+clusters are not alike.
+
+Inside a cluster the full shingle sets are compared, in cells of bounded size,
+and only links that join two groups leave a cell.  So each set is sent once
+for a small cluster, and no step makes more rows than it has documents in
+cells.  In a cluster of more than one cell the pairs of the forests are
+confirmed first, and only documents outside the largest group that this gives
+are compared with all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
@@ -37,8 +39,10 @@ FIRST_DEPTH = 2
 # Signatures agree in 75 % of the hashes give or take 4.4 %; pairs under this share are no candidates.
 LEAST_AGREEMENT = 0.58
 BLOCK = 1024
-HUBS, FORESTS = 8, 4
+HUBS, FORESTS = 2, 2
 MOST_CARRIED = 16 * BLOCK
+# A cell holds sets of so many shingles; each set counts as ROW_SHINGLES more, which bounds the rows.
+CELL_SHINGLES, ROW_SHINGLES = 1 << 20, 2000
 NO_ID = (1 << 63) - 1
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -110,9 +114,9 @@ def _typical(codes: np.ndarray) -> np.ndarray:
     return np.argsort(-(codes == common).sum(axis=1), kind="stable")[:HUBS]
 
 
-def region_pairs(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Pairs of rows of one region that may be alike (see the module's text), and whether these are all."""
-    n, least = len(codes), int(LEAST_AGREEMENT * HASHES)
+def _agreement(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes that each two rows have in common; none where their sizes rule out that they are alike."""
+    n = len(codes)
     agreement = np.zeros((n, n), np.int16)
     for column in codes.T if n > 48 else ():
         agreement += column[:, None] == column[None, :]
@@ -121,12 +125,19 @@ def region_pairs(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, bool
     small, large = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
     agreement[100 * small < SIMILARITY_PERCENT * large] = 0
     np.fill_diagonal(agreement, 0)
+    return agreement
+
+
+def region_pairs(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Pairs of rows of one region that may be alike: all, or as many as keep them in one piece."""
+    n, least = len(codes), int(LEAST_AGREEMENT * HASHES)
+    agreement = _agreement(codes, sizes)
     found = np.argwhere(np.triu(agreement >= least))
     if len(found) <= (HUBS + FORESTS) * n:
-        return found, True
+        return found
     hubs = _typical(codes)
     to_hubs = np.argwhere(agreement[:, hubs] >= least)
-    return np.concatenate([_forests(agreement, least), np.column_stack([to_hubs[:, 0], hubs[to_hubs[:, 1]]])]), False
+    return np.concatenate([_forests(agreement, least), np.column_stack([to_hubs[:, 0], hubs[to_hubs[:, 1]]])])
 
 
 def _regions(labels: np.ndarray, codes: np.ndarray, start: int, end: int, depth: int) -> Iterator[np.ndarray]:
@@ -154,7 +165,7 @@ def _regions(labels: np.ndarray, codes: np.ndarray, start: int, end: int, depth:
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Candidate pairs from rows in the order of (order, label); a region may span batches.
 
-    Regions of which pairs may be missing follow as ``unfinished`` rows, with the region as ``a`` and ``b``.
+    Regions that were not compared as a whole follow as ``unfinished`` rows, with the region as ``a`` and ``b``.
     """
     carried: pd.DataFrame | None = None
     unfinished: set[int] = set()
@@ -177,10 +188,7 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 unfinished.add(int(regions[a]))
             if b - a > 1:
                 for part in _regions(labels, codes, a, b, FIRST_DEPTH):
-                    proposed, complete = region_pairs(codes[part], sizes[part])
-                    found.append(part[proposed])
-                    if not complete:
-                        unfinished.add(int(regions[a]))
+                    found.append(part[region_pairs(codes[part], sizes[part])])
         at = np.concatenate(found)
         x, y = keys[at[:, 0]], keys[at[:, 1]]
         out = pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y), "unfinished": False}).drop_duplicates()
@@ -199,54 +207,111 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"a": ids, "b": ids, "unfinished": True})
 
 
-def _between_groups(cell: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a ``probe`` row and another row that may be alike and are in different groups."""
-    probes, others = cell[cell["probe"]], cell[~cell["probe"]]
-    p, q = (np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, HASHES) for rows in (probes, others))
-    agreement = np.zeros((len(p), len(q)), np.uint8)
-    for x, y in zip(p.T, q.T):
-        agreement += x[:, None] == y[None, :]
-
-    def both(column: str) -> tuple[np.ndarray, np.ndarray]:
-        return probes[column].to_numpy()[:, None], others[column].to_numpy()[None, :]
-
-    (a, b), (m, n), (g, h) = both("key"), both("n_shingles"), both("group")
-    wanted = (agreement >= int(LEAST_AGREEMENT * HASHES)) & (g != h) & (100 * np.minimum(m, n) >= SIMILARITY_PERCENT * np.maximum(m, n))
-    # Two rows outside the main group meet twice, as each is a probe.
-    wanted &= (a < b) | ~others["aside"].to_numpy()[None, :]
-    i, j = np.nonzero(wanted)
-    x, y = a[i, 0], b[0, j]
-    return pd.DataFrame({"a": np.minimum(x, y), "b": np.maximum(x, y)})
+def _cells(rows: DataFrame, within: str, weight: Column, most: int) -> DataFrame:
+    """Each row once for every ``cell`` that it is compared in.
 
-
-def _remaining_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs inside a ``region`` that may be alike and whose rows are in different groups.
-
-    Rows outside the region's main group (``aside``) are compared with all its
-    rows, in cells of about ``BLOCK`` by ``BLOCK`` rows.
+    Any two rows with the same ``within`` share a cell, unless both are in the
+    main ``group`` there.  A cell holds rows of about twice the weight ``most``.
     """
-    counts = rows.groupBy("region", "group").agg(F.count(F.lit(1)).alias("n"))
-    regions = counts.groupBy("region").agg(F.sum("n").alias("n_rows"), F.max(F.struct("n", "group")).alias("main")).where("n_rows > main.n")
-    rows = rows.join(regions, "region").select(
-        "region",
-        "key",
-        "n_shingles",
-        "codes",
-        "group",
-        (F.col("group") != F.col("main.group")).alias("aside"),
-        F.ceil(F.col("n_rows") / BLOCK).alias("across"),
-        F.ceil((F.col("n_rows") - F.col("main.n")) / BLOCK).alias("down"),
+    rows = rows.withColumn("weight", weight)
+    counts = rows.groupBy(within, "group").agg(F.sum("weight").alias("w"))
+    all_groups = counts.groupBy(within).agg(F.sum("w").alias("total"), F.max(F.struct("w", "group")).alias("main")).where("total > main.w")
+    rows = rows.join(all_groups, within).withColumns(
+        {
+            "in_main": (F.col("total") > most) & (F.col("group") == F.col("main.group")),
+            "aside": F.expr(f"if(total > {most}, ceil((total - main.w) / {most}), 1L)"),
+            "others": F.expr(f"if(total > {most}, ceil(main.w / {most}), 0L)"),
+        }
     )
-    column, line = F.expr("pmod(xxhash64(key), across)"), F.expr("pmod(xxhash64(key), down)")
-    others = rows.withColumns({"probe": F.lit(False), "column": column}).withColumn("line", F.explode(F.expr("sequence(0L, down - 1)")))
-    probes = rows.where("aside").withColumns({"probe": F.lit(True), "line": line}).withColumn("column", F.explode(F.expr("sequence(0L, across - 1)")))
-    cells = others.unionByName(probes).drop("across", "down").groupBy("region", "column", "line")
-    return cells.applyInPandas(_between_groups, "a long, b long").distinct()
+    block = F.expr("if(in_main, aside + pmod(xxhash64(key), others), pmod(xxhash64(key), aside))")
+    partners = F.expr("sequence(0L, if(in_main, aside, aside + others) - 1)")
+    paired = rows.withColumn("block", block).withColumn("partner", F.explode(partners))
+    cell = F.xxhash64(within, F.least("block", "partner"), F.greatest("block", "partner"))
+    return paired.withColumn("cell", cell).drop("weight", "total", "main", "in_main", "aside", "others", "block", "partner")
+
+
+def _joining(alike: np.ndarray, groups: np.ndarray) -> list[tuple[int, int]]:
+    """The fewest pairs of ``alike`` that tie together all groups that it ties together."""
+    near = alike | (groups[:, None] == groups[None, :])
+    new, edges = np.ones(len(groups), bool), []
+    for start in range(len(groups)):
+        waiting = [start] if new[start] else []
+        new[start] = False
+        while waiting:
+            node = waiting.pop()
+            reached = np.flatnonzero(near[node] & new)
+            new[reached] = False
+            waiting += reached.tolist()
+            edges += [(node, other) for other in reached.tolist() if groups[other] != groups[node]]
+    return edges
+
+
+def _links_in_cells(cells: DataFrame, alike: Callable[[pd.DataFrame], np.ndarray]) -> DataFrame:
+    """Pairs (a, b) that join the groups of each cell; ``alike`` compares all rows of one cell."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carried: list[pd.DataFrame] = []
+
+        def joined(rows: pd.DataFrame) -> pd.DataFrame:
+            ids, keys, groups = rows["cell"].to_numpy(), rows["key"].to_numpy(), rows["group"].to_numpy()
+            bounds = [0, *(1 + np.flatnonzero(ids[1:] != ids[:-1])).tolist(), len(rows)]
+            found = [
+                (keys[a + i], keys[a + j])
+                for a, b in zip(bounds, bounds[1:])
+                if b - a > 1
+                for i, j in _joining(alike(rows.iloc[a:b]), groups[a:b])
+            ]
+            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            last = batch["cell"].to_numpy() == batch["cell"].iloc[-1]
+            if last.all() and carried and carried[0]["cell"].iloc[0] == batch["cell"].iloc[0]:
+                carried.append(batch)
+                continue
+            yield joined(pd.concat([*carried, batch[~last]], ignore_index=True))
+            carried = [batch[last]]
+        if carried:
+            yield joined(pd.concat(carried, ignore_index=True))
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInPandas(links, "a long, b long")
+
+
+def _may_be_alike(rows: pd.DataFrame) -> np.ndarray:
+    codes = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(-1, HASHES)
+    return _agreement(codes, rows["n_shingles"].to_numpy()) >= int(LEAST_AGREEMENT * HASHES)
+
+
+def _are_alike(rows: pd.DataFrame) -> np.ndarray:
+    """Which rows share enough of their ``shingles``, by products of 0/1 matrices over the shared ones."""
+    sizes = rows["n_shingles"].to_numpy()
+    n = len(sizes)
+    _, column, times = np.unique(np.frombuffer(b"".join(rows["shingles"]), np.uint64), return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    row, column = np.repeat(np.arange(n), sizes)[shared], (np.cumsum(times > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((n, n))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((n, int(column[b - 1]) - start + 1), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        common += has @ has.T
+    return 100 * common >= SIMILARITY_PERCENT * (sizes[:, None] + sizes[None, :] - common)
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen = set()
     for batch in batches:
-        yield pd.DataFrame({"key": batch["key"], "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
+        rows = []
+        for key, text in zip(batch["key"], batch["text"]):
+            shingles = shingle_set(text).tobytes()
+            row = key, xxhash.xxh3_128_digest(shingles)
+            if row not in seen:  # rows may repeat
+                seen.add(row)
+                rows.append((*row, shingles))
+        yield pd.DataFrame(rows, columns=["key", "set_id", "shingles"])
 
 
 def _confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -267,16 +332,50 @@ def _forest(sets: DataFrame) -> DataFrame:
     return labelled.withColumn("region", F.expr(f"xxhash64(tree, substring(label, 1, {4 * FIRST_DEPTH}))"))
 
 
-def _links(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+def _confirmed_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are alike."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = keyed.join(wanted, "key", "left_semi")
-    sets = store(texts.mapInPandas(_sets, "key long, shingles binary"), "shingle-sets")
     x = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     y = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInPandas(_confirmed, "a long, b long")
 
 
+def _clusters(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, component) of all sets that may be alike to others, and pairs that tie each cluster together."""
+    n = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = _forest(distinct).repartitionByRange(n, "tree", F.expr("substring(label, 1, 16)")).sortWithinPartitions("tree", "label", "key")
+    proposed = store(in_order.mapInPandas(_candidates, "a long, b long, unfinished boolean").distinct(), "candidates")
+    pairs = proposed.where("not unfinished").select("a", "b")
+    clusters = components(pairs)
+
+    grouped = distinct.join(clusters, distinct["key"] == clusters["node"], "left").withColumn("group", F.coalesce("component", "key"))
+    unfinished = proposed.where("unfinished").select(F.col("a").alias("region")).distinct()
+    crowded = _forest(grouped.drop("node", "component")).join(unfinished, "region", "left_semi").drop("tree", "label")
+    cells = _cells(store(crowded, "crowded-regions"), "region", F.lit(1), BLOCK)
+    ties = store(_links_in_cells(cells, _may_be_alike), "ties")
+    if not ties.isEmpty():
+        clusters = components(clusters.toDF("a", "b").unionByName(ties))
+    return clusters, pairs.unionByName(ties)
+
+
+def _links(distinct: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Pairs of alike sets that tie together every group of near duplicates."""
+    clusters, pairs = _clusters(distinct.drop("set_id"))
+    members = store(distinct.join(clusters, distinct["key"] == clusters["node"]).select("key", "set_id", "n_shingles", F.col("component").alias("cluster")), "clusters")
+    sets = store(keyed.join(members, "key", "left_semi").mapInPandas(_sets, "key long, set_id binary, shingles binary"), "shingle-sets")
+
+    weight = F.col("n_shingles") + ROW_SHINGLES
+    large = members.groupBy("cluster").agg(F.sum(weight).alias("weight")).where(F.col("weight") > CELL_SHINGLES)
+    in_large = members.join(large, "cluster", "left_semi").select(F.col("key").alias("a"))
+    first = store(_confirmed_pairs(pairs.join(in_large, "a", "left_semi"), sets), "first-links")
+    members = members.withColumn("group", F.col("key"))
+    if not first.isEmpty():
+        groups = components(first)
+        members = members.drop("group").join(groups, members["key"] == groups["node"], "left")
+        members = members.select("key", "set_id", "n_shingles", "cluster", F.coalesce("component", "key").alias("group"))
+    cells = _cells(members, "cluster", weight, CELL_SHINGLES).join(sets, ["key", "set_id"])
+    return first.unionByName(_links_in_cells(cells.select("cell", "key", "group", "n_shingles", "shingles"), _are_alike))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -285,7 +384,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     no shingles and no links.  A NULL id comes after all others; rows that
     repeat an id are one document.  Only ``doc_id`` (long) and ``text`` are read.
     """
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text")
     signed = store(keyed.mapInPandas(_signed, "key long, n_shingles long, set_id binary, signature binary"), "signatures")
     distinct = signed.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("key", "n_shingles", "signature")).alias("d"))
@@ -293,21 +391,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     codes = F.unhex(F.regexp_replace(F.hex("signature"), "......(..)", "$1"))
     distinct = store(distinct.select("set_id", "d.*").withColumn("codes", codes), "distinct-sets")
 
-    forest = _forest(distinct.drop("set_id"))
-    in_order = forest.repartitionByRange(n, "tree", F.expr("substring(label, 1, 16)")).sortWithinPartitions("tree", "label", "key")
-    proposed = store(in_order.mapInPandas(_candidates, "a long, b long, unfinished boolean").distinct(), "candidates")
-    pairs = proposed.where("not unfinished").select("a", "b")
-
     # A set's first document stands for all; rows of one id are tied together by the id.
     same = signed.join(distinct.select("set_id", F.col("key").alias("a")), "set_id").select("a", F.col("key").alias("b")).where("a != b")
-    groups = components(_links(pairs, keyed).unionByName(same))
-
-    grouped = distinct.join(groups, distinct["key"] == groups["node"], "left").withColumn("group", F.coalesce("component", "key"))
-    unfinished = proposed.where("unfinished").select(F.col("a").alias("region")).distinct()
-    crowded = _forest(grouped.select("key", "n_shingles", "signature", "codes", "group")).join(unfinished, "region", "left_semi")
-    remaining = store(_remaining_pairs(store(crowded.drop("tree", "label"), "crowded-regions")).join(pairs, ["a", "b"], "left_anti"), "remaining-pairs")
-    if not remaining.isEmpty():
-        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(_links(remaining, keyed)))
+    groups = components(_links(distinct, keyed).unionByName(same))
 
     component = F.coalesce("component", "key")
     return signed.join(groups, signed["key"] == groups["node"], "left").select(
