@@ -50,6 +50,8 @@ BESIDE = (
 BOILERPLATE = re.compile(rf"^(?:(?:site|page|top|bottom|left|right|main|user|reader|post|article)[-_])?{BESIDE}(?:$|[-_\d])", re.I)
 
 ENOUGH_PAGES = 3
+# What lies deeper counts as content of the element at this depth.
+DEEPEST = 100
 HOSTS_AT_ONCE = 2000
 
 
@@ -137,8 +139,12 @@ def parse(page: str | None) -> Node:
         if top in CLOSES_ITSELF and (top == tag or top == "p"):
             stack.pop()
         if tag != "hr":
-            node = _element(tag, token[4], any(n.label.startswith("article") for n in stack))
-            stack[-1].children.append(node)
+            node = _element(tag, token[4], tag == "header" and any(n.label.startswith("article") for n in stack))
+            parent = stack[-1]
+            if len(stack) > DEEPEST and (parent.outside or not node.outside):
+                node.outside, node.children = parent.outside, parent.children
+            else:
+                parent.children.append(node)
             stack.append(node)
     if at < len(page):
         parts.append(page[at:])
