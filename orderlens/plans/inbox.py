@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.operators import archive, runs as run_ops
 from orderlens.operators.documents import RECORD_COLUMNS, parse_documents
-from orderlens.session import job_dir
+from orderlens.session import is_dir, job_dir
 from orderlens.sinks.writers import append_ledger, append_run_log, write_records, write_report_views, write_runs
 from orderlens.sources.inbox import (
     DEFAULT_INBOX,
@@ -62,21 +63,26 @@ def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) ->
     return archive.process_documents(routed, ledger.where(F.col("run_id") < run))
 
 
+def _stored_records(spark: SparkSession, schema: StructType, records: str, run: int) -> DataFrame:
+    """The stored records of one run; none if it had no files."""
+    if not is_dir(spark, f"{records}/run_id={run}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", records).parquet(f"{records}/run_id={run}")
+
+
 def write_run_outputs(spark: SparkSession, processed: DataFrame, out: str, run: int) -> None:
     """Reports, ledger routes, run summary and run log of the processed run ``run``.
 
-    A run without files gets a summary of zeros that counts as successful.
+    They replace all that an earlier attempt at the run wrote.  A run without files gets a summary of zeros that counts as successful.
 
     The run-log time of a run is the latest modification time of its files,
     so a rerun writes the same row.
     """
     table = processed.select(*RECORD_COLUMNS, "folder", "status", "success", "failed", "existing")
-    write_records(table, f"{out}/records")
-    stored = spark.read.schema(table.schema).parquet(f"{out}/records").join(
-        processed.select("run_id").distinct(), "run_id", "left_semi"
-    )
-    write_report_views(stored, f"{out}/reports")
-    append_ledger(archive.new_ledger_rows(stored), f"{out}/ledger")
+    write_records(table, f"{out}/records", run)
+    stored = _stored_records(spark, table.schema, f"{out}/records", run)
+    write_report_views(stored, f"{out}/reports", run)
+    append_ledger(archive.new_ledger_rows(stored), f"{out}/ledger", run)
     summary = (
         spark.range(1)
         .select(F.lit(run).cast(stored.schema["run_id"].dataType).alias("run_id"))
@@ -93,7 +99,7 @@ def write_run_outputs(spark: SparkSession, processed: DataFrame, out: str, run:
         "started_at",
         F.col("total").alias("items"),
     )
-    append_run_log(run_ops.run_log(items.where(F.col("items") > 0)), f"{out}/run_log")
+    append_run_log(run_ops.run_log(items.where(F.col("items") > 0)), f"{out}/run_log", run)
 
 
 def default_run_id(ledger: DataFrame) -> int:

@@ -15,6 +15,7 @@ from orderlens.operators.reports import (
     type_rank,
     with_report_headers,
 )
+from orderlens.session import is_dir
 
 
 def run_concurrently(*writes) -> None:
@@ -37,6 +38,7 @@ def write_runs(
     fmt: str = "parquet",
     sort_cols=(),
     tiebreak=(),
+    run: int | None = None,
     **options,
 ) -> None:
     """Write ``df`` replacing only the partitions present in it.
@@ -49,7 +51,16 @@ def write_runs(
     partition value; the files of one partition follow each other in key
     order.  The task count is explicit, so small inputs are not merged into
     a single writer.
+
+    With ``run``, ``df`` is all that the run ``run`` has: its folder is
+    replaced as a whole, also where partitions or all rows of an earlier
+    attempt are gone.  A run that never had rows gets no folder.
     """
+    if run is not None:
+        path = f"{path}/run_id={run}"
+        if df.isEmpty() and not is_dir(df.sparkSession, path):
+            return
+        df, partition_cols = df.drop("run_id"), [c for c in partition_cols if c != "run_id"]
     keys = [*partition_cols, *sort_cols, *tiebreak]
     clustered = df
     if keys:
@@ -58,7 +69,7 @@ def write_runs(
         )
     (
         clustered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if run is None else "static")
         .options(**options)
         .partitionBy(*partition_cols)
         .format(fmt)
@@ -66,17 +77,18 @@ def write_runs(
     )
 
 
-def write_records(records: DataFrame, path: str) -> None:
+def write_records(records: DataFrame, path: str, run: int | None = None) -> None:
     """All records and rejections, partitioned by run and document type."""
-    write_runs(records, path, ("run_id", "change_type"), tiebreak=("doc_id",))
+    write_runs(records, path, ("run_id", "change_type"), tiebreak=("doc_id",), run=run)
 
 
-def write_report_views(records: DataFrame, path: str) -> None:
+def write_report_views(records: DataFrame, path: str, run: int | None = None) -> None:
     """Per run: the summary report and one report per type present.
 
     CSV with the report titles as header, one folder per sheet and run, rows
     in report order (type order, file name, doc id).  Runs with no records
-    write nothing.
+    write nothing.  With ``run``, all records are of that run and replace its
+    earlier reports; a type that it no longer has leaves an empty report.
     """
     recs = records.where(F.col("run_id").isNotNull() & F.col("change_type").isNotNull()).select(
         "*", type_rank().alias("_rank"), F.col("file_name").alias("_file"), F.col("doc_id").alias("_doc")
@@ -92,6 +104,7 @@ def write_report_views(records: DataFrame, path: str) -> None:
             ("run_id",),
             fmt="csv",
             sort_cols=("_rank", "_file", "_doc"),
+            run=run,
             header="true",
         )
 
@@ -100,14 +113,14 @@ def write_report_views(records: DataFrame, path: str) -> None:
     run_concurrently(*[lambda v=v: write(v) for v in views])
 
 
-def append_ledger(rows: DataFrame, path: str) -> None:
+def append_ledger(rows: DataFrame, path: str, run: int | None = None) -> None:
     """Add a run's newly filed routes; rewriting the same run replaces them."""
-    write_runs(rows, path, ("run_id",), tiebreak=("file_name",))
+    write_runs(rows, path, ("run_id",), tiebreak=("file_name",), run=run)
 
 
-def append_run_log(rows: DataFrame, path: str) -> None:
+def append_run_log(rows: DataFrame, path: str, run: int | None = None) -> None:
     """Run-log rows as ``;``-separated text with a header, one folder per run."""
-    write_runs(rows, path, ("run_id",), fmt="csv", header="true", sep=";")
+    write_runs(rows, path, ("run_id",), fmt="csv", run=run, header="true", sep=";")
 
 
 def write_quarantine(rows: DataFrame, path: str) -> None:

@@ -10,20 +10,13 @@ from orderlens.operators import downloads as dl
 from orderlens.operators.documents import order_records, parse_documents
 from orderlens.operators.insights import outcome
 from orderlens.plans.inbox import INBOX_OUTPUT_COLUMNS, default_run_id, process_files, write_run_outputs
-from orderlens.session import job_dir
+from orderlens.session import is_dir, job_dir
 from orderlens.sources.inbox import DEFAULT_INBOX, scan_documents
 from orderlens.sources.tables import read_table, table_path, table_schema
 
 STREAM_RECORD_COLUMNS = ["doc_id", "run_id", "file_name", "site", "order_code", "change_type", "reject_reason"]
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read a stored table as a stream of new files, with its fixed schema.
 
@@ -34,7 +27,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(base_dir, name)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 
@@ -73,7 +66,7 @@ def start_order_records(docs: DataFrame, out: str, checkpoint: str, available_no
 def read_order_records(spark: SparkSession, out: str, schema) -> DataFrame:
     parts = []
     for sub in ("records", "quarantine"):
-        if _is_dir(spark, f"{out}/{sub}"):
+        if is_dir(spark, f"{out}/{sub}"):
             parts.append(spark.read.schema(schema).parquet(f"{out}/{sub}"))
     if not parts:
         return spark.createDataFrame([], schema)
@@ -170,7 +163,7 @@ def fetch_outcomes_stream(spark: SparkSession, base_dir: str, max_files: int | N
     fetches = stream_table(spark, base_dir, "fetches", max_files)
     _run(start_fetch_outcomes(fetches, f"{out}/data", f"{out}/checkpoint"))
     log_path = f"{out}/data/store_log"
-    if not _is_dir(spark, log_path):
+    if not is_dir(spark, log_path):
         return spark.createDataFrame([], "file_name string, fetch_seq bigint")
     return current_store(spark.read.parquet(log_path)).select("file_name", "fetch_seq")
 
@@ -199,7 +192,7 @@ def start_inbox(
         listed = scan_documents(batch, folder)
         filed = ledger
         ledger_dir = f"{out}/ledger"
-        if _is_dir(spark, ledger_dir):
+        if is_dir(spark, ledger_dir):
             own = spark.read.parquet(ledger_dir).select("run_id", "site", "status", "file_name")
             filed = ledger.select("run_id", "site", "status", "file_name").unionByName(
                 own.withColumn("run_id", F.col("run_id").cast("bigint"))
@@ -221,7 +214,7 @@ def kept_first_run(spark: SparkSession, ledger: DataFrame, folder: str, checkpoi
 
     A replayed batch so keeps its number, also after the ledger has grown.
     """
-    if not (_is_dir(spark, checkpoint) and _is_dir(spark, folder)):
+    if not (is_dir(spark, checkpoint) and is_dir(spark, folder)):
         spark.range(1).select(F.lit(default_run_id(ledger)).cast("long").alias("run_id")).write.mode("overwrite").parquet(folder)
     return spark.read.schema("run_id long").parquet(folder).first()["run_id"]
 
@@ -234,7 +227,7 @@ def process_inbox_stream(spark: SparkSession, base_dir: str, max_files: int | No
     files = stream_table(spark, base_dir, "inbox_files", max_files)
     _run(start_inbox(spark, files, ledger, f"{out}/data", f"{out}/checkpoint", first_run))
     records = f"{out}/data/records"
-    if not _is_dir(spark, records):
+    if not is_dir(spark, records):
         return spark.createDataFrame([], _inbox_schema())
     return spark.read.parquet(records).select(*INBOX_OUTPUT_COLUMNS)
 

@@ -110,6 +110,32 @@ def test_process_real_folder(spark, scratch_dir):
     assert sorted(os.listdir(inbox)) == sorted(list(bodies) + ["LocationB"])
 
 
+def test_rerun_of_an_inbox_replaces_the_run(spark, scratch_dir):
+    from orderlens.plans.inbox import process_folder
+
+    inbox, out = os.path.join(scratch_dir, "changing"), os.path.join(scratch_dir, "changing-out")
+    os.makedirs(inbox)
+    ledger = spark.createDataFrame([], "run_id long, site string, status string, file_name string, filed_at timestamp")
+
+    def process(run, body):
+        # a made-up document, whose text is read differently the second time
+        with open(os.path.join(inbox, "PN 1_A45000001.pdf"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+        process_folder(spark, inbox, ledger, run, out).collect()
+        records = spark.read.parquet(f"{out}/records").where(F.col("run_id") == run)
+        reports = {
+            sheet: spark.read.option("header", "true").csv(f"{out}/reports/{sheet}").where(F.col("run_id") == run).count()
+            for sheet in os.listdir(f"{out}/reports")
+        }
+        return [r.change_type for r in records.collect()], sum(reports.values())
+
+    order = "Order No.\nA 45 000001\nPlant LocationA\fOPEN 1,00 BRL"
+    assert process(6, order) == (["NEW_ORDER"], 2)
+    assert process(7, order) == (["NEW_ORDER"], 2)
+    assert process(7, "Order No.\nA 45 000001\nNo items") == ([None], 0)
+    assert spark.read.parquet(f"{out}/records").count() == 2
+
+
 def test_empty_inbox_gets_a_summary(spark, scratch_dir):
     from orderlens.plans.inbox import process_folder
 
