@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.common import count_if
-from orderlens.operators.documents import route_columns
+from orderlens.operators.documents import RECORD_COLUMNS, route_columns
 
 FAILED_FOLDER = "Falha_Extracao"
 DONE = "Processados"
@@ -174,3 +174,33 @@ def ledger_conflicts(ledger: DataFrame) -> DataFrame:
             (F.col("row_count") - F.col("_distinct_rows")).alias("copies"),
         )
     )
+
+
+def retry_rejected(routed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What the unprocessed files of the archive yield when they are read again.
+
+    ``routed`` are the parsed documents with their routes.  One row per folder
+    and file name that the ledger has as not processed, with the record and
+    route of the last delivered document of that name (``doc_id`` is NULL and
+    the place unchanged where there is none).  ``recovered``: it is a record
+    now.  ``existing``: the ledger has that name in the new place already.
+    """
+    files = ledger.where(F.col("status") == NOT_DONE).select(F.col("site").alias("old_site"), "file_name").distinct()
+    read = F.struct(*[c for c in RECORD_COLUMNS if c != "file_name"], F.col("folder").alias("new_site"), F.col("status").alias("new_status"))
+    # Records are narrow and combined before the shuffle, so neither texts nor hot names travel.
+    last = routed.groupBy("file_name").agg(F.max_by(read, F.struct("received_at", "doc_id")).alias("_read"))
+    found = files.join(last, "file_name", "left").select("old_site", "file_name", "_read.*")
+    placed = found.withColumns(
+        {
+            "recovered": F.col("change_type").isNotNull(),
+            "new_site": F.coalesce("new_site", "old_site"),
+            "new_status": F.coalesce("new_status", F.lit(NOT_DONE)),
+        }
+    )
+    filed = ledger.select(F.col("site").alias("new_site"), F.col("status").alias("new_status"), "file_name").distinct()
+    existing = F.col("recovered") & F.coalesce("_filed", F.lit(False))
+    return (
+        placed.join(filed.withColumn("_filed", F.lit(True)), ["new_site", "new_status", "file_name"], "left")
+        .withColumn("existing", existing)
+        .drop("_filed")
+    )

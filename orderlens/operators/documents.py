@@ -94,8 +94,19 @@ def _priced(rules: Rules) -> str:
     return has_any(rules.currency, rules.masked)
 
 
-def _currency_or_decimal(rules: Rules) -> str:
-    return f"(?:{has(rules.currency)}|{DECIMAL_PATTERN})"
+def _keyword(keyword: str, rules: Rules) -> str:
+    """Pattern of a keyword that decides the document type."""
+    return f"(?i:{has(keyword)})" if rules.any_case else has(keyword)
+
+
+def _names(text: Column, keyword: str, rules: Rules) -> Column:
+    """Whether ``text`` has a keyword that decides the document type."""
+    return text.rlike(_keyword(keyword, rules)) if rules.any_case else text.contains(keyword)
+
+
+def _open_line(text: Column, rules: Rules) -> Column:
+    """First line that opens an order: it names a currency or an amount as well."""
+    return first_line(text, _keyword(rules.open, rules), f"(?:{_keyword(rules.currency, rules)}|{DECIMAL_PATTERN})")
 
 
 def _masked_or_decimal(rules: Rules) -> str:
@@ -105,7 +116,7 @@ def _masked_or_decimal(rules: Rules) -> str:
 def _price_update(text: Column, rules: Rules) -> Column:
     cond = F.lit(False)
     for keyword in rules.price_updates:
-        cond = cond | text.contains(keyword)
+        cond = cond | _names(text, keyword, rules)
     return cond
 
 
@@ -124,16 +135,53 @@ def document_lines(docs: DataFrame, keep=("doc_id",)) -> DataFrame:
 def marker_columns(text: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Keyword flags that decide the document type (case-sensitive unless noted)."""
     return {
-        "amendment": text.contains(rules.amendment),
+        "amendment": _names(text, rules.amendment, rules),
         "price_update": _price_update(text, rules),
         "cancellation": F.upper(text).contains(rules.cancellation.upper()),
-        "logistics": text.contains(rules.logistics),
-        "terms": text.contains(rules.terms),
-        "end_date": text.contains(rules.end_date),
-        "open_line": first_line(text, has(rules.open), _currency_or_decimal(rules)).isNotNull(),
+        "logistics": _names(text, rules.logistics, rules),
+        "terms": _names(text, rules.terms, rules),
+        "end_date": _names(text, rules.end_date, rules),
+        "open_line": _open_line(text, rules).isNotNull(),
     }
 
 
+def closed_order(order_code: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """Whether an order code is that of a closed (call-off) order."""
+    closed = F.lit(False)
+    for prefix in rules.closed_prefixes:
+        closed = closed | order_code.startswith(prefix)
+    return F.coalesce(closed, F.lit(False))
+
+
+def change_type_of(text: Column, closed: Column, markers: dict[str, Column]) -> Column:
+    """Document type by the precedence above; NULL for a rejected document."""
+    amendment = markers["amendment"]
+    return (
+        F.when(text.isNull(), F.lit(None))
+        .when(markers["cancellation"], F.lit(CANCELLATION))
+        .when(closed, F.lit(CLOSED_ORDER))
+        .when(amendment & markers["logistics"], F.lit(LOGISTIC_COST))
+        .when(amendment & markers["terms"], F.lit(PAYMENT_TERMS))
+        .when(amendment & markers["price_update"], F.lit(PRICE_CHANGE))
+        .when(amendment & markers["end_date"], F.lit(VALIDITY_CHANGE))
+        .when(amendment, F.lit(None))
+        .when(markers["open_line"], F.lit(NEW_ORDER))
+        .otherwise(F.lit(None))
+        .cast("string")
+    )
+
+
+def reject_reason_of(text: Column, change_type: Column, amendment: Column) -> Column:
+    """Why a document has no type; NULL if it has one."""
+    return (
+        F.when(text.isNull(), F.lit(UNDECODABLE))
+        .when(change_type.isNotNull(), F.lit(None))
+        .when(amendment, F.lit(UNKNOWN_AMENDMENT))
+        .otherwise(F.lit(NO_OPEN_LINE))
+        .cast("string")
+    )
+
+
 def site_columns(text: Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     """Site from the first line naming a site; ``named`` tells if one was found.
 
@@ -203,49 +251,31 @@ def parse_documents(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """
     text = F.col("text")
     has_text = text.isNotNull()
+    markers = marker_columns(text, rules)
 
     stage1 = docs.select(
         "*",
         *[c.alias(n) for n, c in site_columns(text, rules).items()],
         *[c.alias(n) for n, c in order_code_columns(text).items()],
         *[c.alias(n) for n, c in part_code_columns(F.col("file_name")).items()],
-        text.contains(rules.amendment).alias("_amendment"),
-        F.upper(text).contains(rules.cancellation.upper()).alias("_cancellation"),
+        markers["amendment"].alias("_amendment"),
+        markers["cancellation"].alias("_cancellation"),
     )
 
-    code = F.col("order_code")
-    closed = F.lit(False)
-    for prefix in rules.closed_prefixes:
-        closed = closed | code.startswith(prefix)
+    closed = closed_order(F.col("order_code"), rules)
     amendment = F.col("_amendment")
     stage2 = stage1.withColumn(
         "_open_line",
-        F.when(
-            has_text & ~F.col("_cancellation") & ~F.coalesce(closed, F.lit(False)) & ~amendment,
-            first_line(text, has(rules.open), _currency_or_decimal(rules)),
-        ),
+        F.when(has_text & ~F.col("_cancellation") & ~closed & ~amendment, _open_line(text, rules)),
     )
 
-    change_type = (
-        F.when(~has_text, F.lit(None))
-        .when(F.col("_cancellation"), F.lit(CANCELLATION))
-        .when(F.coalesce(closed, F.lit(False)), F.lit(CLOSED_ORDER))
-        .when(amendment & text.contains(rules.logistics), F.lit(LOGISTIC_COST))
-        .when(amendment & text.contains(rules.terms), F.lit(PAYMENT_TERMS))
-        .when(amendment & _price_update(text, rules), F.lit(PRICE_CHANGE))
-        .when(amendment & text.contains(rules.end_date), F.lit(VALIDITY_CHANGE))
-        .when(amendment, F.lit(None))
-        .when(F.col("_open_line").isNotNull(), F.lit(NEW_ORDER))
-        .otherwise(F.lit(None))
-        .cast("string")
-    )
-    reject = (
-        F.when(~has_text, F.lit(UNDECODABLE))
-        .when(F.col("change_type").isNotNull(), F.lit(None))
-        .when(amendment, F.lit(UNKNOWN_AMENDMENT))
-        .otherwise(F.lit(NO_OPEN_LINE))
-        .cast("string")
-    )
+    known = {
+        "cancellation": F.col("_cancellation"),
+        "amendment": amendment,
+        "open_line": F.col("_open_line").isNotNull(),
+    }
+    change_type = change_type_of(text, closed, markers | known)
+    reject = reject_reason_of(text, F.col("change_type"), amendment)
     stage3 = stage2.withColumn("change_type", change_type).withColumn("reject_reason", reject)
 
     ct = F.col("change_type")
@@ -416,3 +446,27 @@ def where_derived(parsed: DataFrame, condition: Column) -> DataFrame:
     """
     fenced = parsed.withColumn("_fence", F.rand(0))
     return fenced.where(condition & (F.col("_fence") >= 0)).drop("_fence")
+
+
+def rule_change_impact(docs: DataFrame, changed: Rules, current: Rules = DEFAULT_RULES) -> DataFrame:
+    """Documents whose type or rejection differs under ``changed`` rules.
+
+    Both sets of rules read a text in the same pass, and no value is extracted.
+    ``old_outcome`` and ``new_outcome`` are the document type, or else the
+    reason of rejection.  Rows that repeat a document are each listed.
+    """
+    text = F.col("text")
+    coded = docs.select("doc_id", "text", order_code_columns(text)["order_code"].alias("order_code"))
+
+    def flags(name: str, rules: Rules) -> Column:
+        marked = marker_columns(text, rules) | {"closed": closed_order(F.col("order_code"), rules)}
+        return F.struct(*[c.alias(n) for n, c in marked.items()]).alias(name)
+
+    def outcome(name: str) -> Column:
+        found = {n: F.col(f"{name}.{n}") for n in marker_columns(text)}
+        change_type = change_type_of(text, F.col(f"{name}.closed"), found)
+        return F.coalesce(change_type, reject_reason_of(text, F.lit(None), found["amendment"]))
+
+    marked = coded.select("doc_id", "text", flags("current", current), flags("changed", changed))
+    judged = marked.select("doc_id", outcome("current").alias("old_outcome"), outcome("changed").alias("new_outcome"))
+    return where_derived(judged, F.col("old_outcome") != F.col("new_outcome"))

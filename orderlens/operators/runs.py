@@ -144,3 +144,29 @@ def notification_status(items: DataFrame) -> DataFrame:
     )
     subject = F.concat_ws(" - ", title, status, F.date_format("started_at", "dd/MM/yyyy"))
     return items.select("run_id", status.alias("status"), subject.alias("subject"))
+
+
+def run_results(runs: DataFrame, items: DataFrame) -> DataFrame:
+    """How every run ended, as its user reads it; ``items`` as from ``run_items``.
+
+    A processing run is ``ok`` without failures, a download run unless it was
+    stopped.  Runs of other routines have no items, no flag and no message.
+    """
+    processing = F.col("routine") == PROCESSING_ROUTINE
+    download = F.col("routine").isin(ALL_ORDERS_ROUTINE, REQUESTED_ROUTINE)
+    stopped = F.coalesce("stopped", F.lit(False))
+    none = F.col("items") == 0
+    counts = F.format_string(
+        "Processamento concluído. Sucesso: %d, Falha: %d, Existentes: %d.", "successes", "failures", "existing"
+    )
+    message = (
+        F.when((processing | download) & stopped, F.lit("Automação interrompida pelo usuário."))
+        .when(processing & none, F.lit("Nenhum arquivo PDF encontrado para processar."))
+        .when(processing, counts)
+        .when(download & none, F.lit("Nenhum pedido encontrado para download com os critérios informados."))
+        .when(download, F.lit("Download de arquivos concluído!"))
+    )
+    known = items.where(processing | download).select("run_id", "items", "successes", "failures", "existing")
+    found = runs.join(known, "run_id", "left").fillna(0, ["items", "successes", "failures", "existing"])
+    ok = F.when(processing, F.col("failures") == 0).when(download, ~stopped)
+    return found.select("run_id", ok.alias("ok"), F.col("items").cast("bigint").alias("items"), message.alias("message"))

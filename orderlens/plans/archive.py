@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import archive, runs as run_ops
-from orderlens.operators.documents import RECORD_COLUMNS, order_records
+from orderlens.operators.documents import RECORD_COLUMNS, order_records, where_derived
 from orderlens.operators.reports import categories_present
 from orderlens.plans.documents import parsed_docs
 from orderlens.plans.downloads import all_download_reports
-from orderlens.session import job_dir, new_job_dir
+from orderlens.plans.inbox import default_run_id
+from orderlens.session import job_dir, new_job_dir, store
 from orderlens.sinks.keyed import KeyedTable
 from orderlens.sinks.writers import (
     append_ledger,
@@ -41,9 +42,14 @@ def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of picked-up documents with route and outcome flags (not written)."""
-    routed = archive.route_documents(parsed_docs(spark, base_dir))
-    return archive.process_documents(routed, ledger(spark, base_dir))
+    """Routes of picked-up documents with their outcome flags.
+
+    The flags compare every route with all others, so the routes are stored
+    first and each text is parsed once.
+    """
+    routed = archive.route_documents(parsed_docs(spark, base_dir)).where(F.col("run_id").isNotNull())
+    routes = store(routed.select("doc_id", "run_id", "file_name", "folder", "status", "reject_reason"), "routes")
+    return archive.process_documents(routes, ledger(spark, base_dir))
 
 
 def mark_existing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,9 +123,9 @@ def archive_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write each run's summary and per-type reports; return rows per run and type."""
-    records = order_records(parsed_docs(spark, base_dir)).where(
-        F.col("run_id").isNotNull() & F.col("change_type").isNotNull()
-    )
+    parsed = order_records(parsed_docs(spark, base_dir))
+    # Nine reports read the records, so the texts are parsed once and the records stored.
+    records = store(where_derived(parsed, F.col("run_id").isNotNull() & F.col("change_type").isNotNull()), "records")
     out = new_job_dir(spark, "export_reports", base_dir)
     write_report_views(records, out)
     present = categories_present(records)
@@ -127,6 +133,36 @@ def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(present, ["run_id", "change_type"], "left_semi")
 
 
+def retry_archived(routed: DataFrame, ledger: DataFrame, path: str) -> DataFrame:
+    """Read the archive's unprocessed files again; report and file those that now yield a record.
+
+    The retry is a run of its own, one above the last in the ledger.  Reports
+    of the recovered files go to ``path``/reports, and their new places to the
+    table at ``path``/ledger, which takes a name once per place: neither names
+    that the ledger has there already nor those of an earlier retry are filed again.
+    """
+    spark = routed.sparkSession
+    run = default_run_id(ledger)
+    retried = store(archive.retry_rejected(routed, ledger), "retried")
+    recovered = retried.where("recovered").withColumn("run_id", F.lit(run).cast(ledger.schema["run_id"].dataType))
+    # A name that lay in two folders is one document.
+    write_report_views(recovered.dropDuplicates(["doc_id", "file_name"]), f"{path}/reports", run)
+    new = recovered.where(~F.col("existing")).select(
+        F.col("new_site").alias("folder"), F.col("new_status").alias("status"), "file_name", "run_id"
+    )
+    KeyedTable(spark, f"{path}/ledger", new.schema, archive.ARCHIVE_KEY, archive.ARCHIVE_KEY).add(new)
+    return retried
+
+
+def retry_rejected_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outcome of every unprocessed file of the archive under the current rules."""
+    routed = archive.route_documents(parsed_docs(spark, base_dir))
+    retried = retry_archived(routed, ledger(spark, base_dir), job_dir(spark, "retry_rejected_documents", base_dir))
+    return retried.select(
+        F.col("old_site").alias("site"), "file_name", "doc_id", "change_type", "reject_reason", "recovered", "new_site", "new_status", "existing"
+    )
+
+
 def ledger_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """File names the archive holds in several places or from several runs."""
     return archive.ledger_conflicts(ledger(spark, base_dir))
@@ -150,6 +186,11 @@ def run_notification_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_ops.notification_status(run_items(spark, base_dir))
 
 
+def run_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Success flag, item count and closing message of every run, also of those that found nothing."""
+    return run_ops.run_results(read_table(spark, base_dir, "runs"), run_items(spark, base_dir))
+
+
 # Expected-result SQL (DuckDB dialect) for ``ledger_conflicts``.
 LEDGER_CONFLICTS_SQL = """
 SELECT file_name,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import downloads as dl
-from orderlens.operators.documents import order_records, parse_documents
+from orderlens.operators.documents import RECORD_COLUMNS, order_records, parse_documents
 from orderlens.operators.archive import route_documents
 from orderlens.session import job_dir, new_job_dir, store
 from orderlens.sinks.writers import store_bodies, write_records, write_report_views, write_runs
@@ -227,7 +227,9 @@ def process_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
     f = fetches(spark, base_dir)
     stored = dl.store_downloads(f).join(f.select("fetch_seq", "run_id"), "fetch_seq")
     decoded = decode_documents(stored).withColumn("doc_id", F.col("fetch_seq"))
-    parsed = route_documents(parse_documents(decoded))
+    routed = route_documents(parse_documents(decoded))
+    # Records, reports and routes read the parsed rows, not the bodies.
+    parsed = store(routed.select(*RECORD_COLUMNS, "folder", "status", "fetch_seq"), "parsed-downloads")
     out = new_job_dir(spark, "process_downloads", base_dir)
     write_records(order_records(parsed), f"{out}/records")
     write_report_views(order_records(parsed), f"{out}/reports")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from orderlens.operators import archive, runs as run_ops
 from orderlens.operators.documents import RECORD_COLUMNS, parse_documents
-from orderlens.session import is_dir, job_dir
+from orderlens.session import is_dir, job_dir, store
 from orderlens.sinks.writers import append_ledger, append_run_log, write_records, write_report_views, write_runs
 from orderlens.sources.inbox import (
     DEFAULT_INBOX,
@@ -19,6 +19,7 @@ from orderlens.sources.inbox import (
 )
 from orderlens.sources.tables import read_table
 
+INBOX_FLAGS = ["folder", "status", "success", "failed", "existing"]
 INBOX_OUTPUT_COLUMNS = [
     "file_name",
     "folder",
@@ -63,6 +64,12 @@ def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) ->
     return archive.process_documents(routed, ledger.where(F.col("run_id") < run))
 
 
+def _process_once(files: DataFrame, ledger: DataFrame, run_id: int, decoder=None) -> DataFrame:
+    """The stored result of ``process_files``, so that reports and callers don't decode the files again."""
+    processed = process_files(files, ledger, run_id, decoder)
+    return store(processed.select(*RECORD_COLUMNS, "modification_time", *INBOX_FLAGS), "processed-files")
+
+
 def _stored_records(spark: SparkSession, schema: StructType, records: str, run: int) -> DataFrame:
     """The stored records of one run; none if it had no files."""
     if not is_dir(spark, f"{records}/run_id={run}"):
@@ -78,7 +85,7 @@ def write_run_outputs(spark: SparkSession, processed: DataFrame, out: str, run:
     The run-log time of a run is the latest modification time of its files,
     so a rerun writes the same row.
     """
-    table = processed.select(*RECORD_COLUMNS, "folder", "status", "success", "failed", "existing")
+    table = processed.select(*RECORD_COLUMNS, *INBOX_FLAGS)
     write_records(table, f"{out}/records", run)
     stored = _stored_records(spark, table.schema, f"{out}/records", run)
     write_report_views(stored, f"{out}/reports", run)
@@ -119,7 +126,7 @@ def process_inbox_batch(
     ledger = read_table(spark, base_dir, "archive_ledger")
     run = default_run_id(ledger) if run_id is None else run_id
     files = scan(read_table(spark, base_dir, "inbox_files"), folder)
-    processed = process_files(files, ledger, run)
+    processed = _process_once(files, ledger, run)
     write_run_outputs(spark, processed, job_dir(spark, "process_inbox_batch", base_dir), run)
     return processed.select(*INBOX_OUTPUT_COLUMNS)
 
@@ -142,6 +149,6 @@ def process_folder(
     listed = read_inbox_folder(spark, folder)
     files = scan(listed, qualified_path(spark, folder))
     files = files.withColumn("file_id", F.xxhash64("path"))
-    processed = process_files(files, ledger, run_id, decoder)
+    processed = _process_once(files, ledger, run_id, decoder)
     write_run_outputs(spark, processed, out_dir, run_id)
     return processed.select(*INBOX_OUTPUT_COLUMNS)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import tracing, versions
+from orderlens.operators import documents, tracing, versions
 from orderlens.plans.documents import parsed_docs
 from orderlens.plans.downloads import fetches, listing
+from orderlens.rules import DEFAULT_RULES, Rules
 from orderlens.session import job_dir, store
 from orderlens.sinks.keyed import KeyedTable
 from orderlens.sources.tables import read_table
@@ -48,6 +51,14 @@ def rejected_line_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.rejected_line_patterns(store(read, "line-patterns"))
 
 
+ANY_CASE = replace(DEFAULT_RULES, any_case=True)
+
+
+def rule_change_impact(spark: SparkSession, base_dir: str, changed: Rules = ANY_CASE) -> DataFrame:
+    """Documents that ``changed`` rules would classify differently; by default, keywords in any case."""
+    return documents.rule_change_impact(read_table(spark, base_dir, "order_docs"), changed)
+
+
 def trace_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far every listed order got: link, download, document, record, archive."""
     return tracing.trace_orders(

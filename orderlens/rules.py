@@ -36,6 +36,9 @@ class Rules:
     pieces: str = "PCS"
     currency: str = "BRL"
     masked: str = "****"
+    # Whether the keywords that decide a document's type match in any case of
+    # their ASCII letters; the lines that values are read from keep exact case.
+    any_case: bool = False
     # How many lines after the old-value line may hold the new-value line.
     new_line_reach: int = 4
 

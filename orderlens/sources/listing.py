@@ -10,6 +10,10 @@ where it is read, without a shuffle.
 
 from __future__ import annotations
 
+import json
+from html import unescape
+from html.entities import html5
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +29,40 @@ LINKED_ROW_PATTERN = (
 CELL_PATTERN = r"(?is)<td\b[^>]*>(.*?)</td>"
 LINK_PATTERN = r"(?is)<a\b[^>]*>(.*?)</a>"
 
-# HTML entities decoded in cell text: name or number, and its character.
-ENTITIES = [
-    ("&nbsp;", "\u00a0"),
-    ("&#160;", "\u00a0"),
-    ("&#47;", "/"),
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&amp;", "&"),
-]
+# Character references in cell text: named, decimal or hexadecimal.
+REFERENCE_START = r"&(?=(?:[A-Za-z][A-Za-z0-9]*|#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6});)"
+NAMED_CHARACTERS = {name[:-1]: char for name, char in html5.items() if name.endswith(";")}
+# Numbers that stand for another character than their own, by the HTML standard.
+REPLACED_NUMBERS = {str(n): unescape(f"&#{n};") for n in [0, *range(0x80, 0xA0)]}
+
+
+def _as_map(characters: dict[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(characters)), "map<string,string>")
+
+
+def _referenced(part: Column) -> Column:
+    """The text after an ``&`` that starts a reference, with the reference decoded; unknown names stay."""
+    name = F.substring_index(part, ";", 1)
+    rest = part.substr(F.length(name) + 2, F.length(part))
+    hexadecimal = F.lower(name).startswith("#x")
+    number = F.when(hexadecimal, F.conv(F.substring(name, 3, 8), 16, 10)).when(name.startswith("#"), F.conv(F.substring(name, 2, 8), 10, 10))
+    code = number.cast("int")
+    valid = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    own = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).when(code.isNotNull(), F.lit("\ufffd"))
+    char = F.coalesce(_as_map(NAMED_CHARACTERS)[name], _as_map(REPLACED_NUMBERS)[number], own)
+    return F.coalesce(F.concat(char, rest), F.concat(F.lit("&"), part))
+
+
+def decode_references(text: Column) -> Column:
+    """``text`` with its HTML character references decoded, each once."""
+    parts = F.split(text, REFERENCE_START)
+    decoded = F.concat(F.get(parts, 0), F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), _referenced), ""))
+    return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def cell_text(cell: Column) -> Column:
-    """Cell content with inner tags removed, entities decoded, white space trimmed."""
-    text = F.regexp_replace(cell, r"<[^>]*>", "")
-    for entity, char in ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return strip_ws(text)
+    """Cell content with inner tags removed, character references decoded, white space trimmed."""
+    return strip_ws(decode_references(F.regexp_replace(cell, r"<[^>]*>", "")))
 
 
 def parse_listing(pages: DataFrame) -> DataFrame:
