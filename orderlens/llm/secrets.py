@@ -49,6 +49,8 @@ FALSE_DISCOVERY_RATE = 0.05
 # p-values are compared on a scale of tenths of a power of ten, down to 1e-30.
 STEPS = 300
 
+MATCH = "array<struct<start:int,m:string>>"
+BLOCK = 128
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -59,18 +61,33 @@ def matches(text: Column, pattern: str) -> Column:
     them give the places.
     """
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.zip_with(found, between, lambda m, b: F.struct(m.alias("m"), F.length(b).alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,m:string>>").alias("out"))
+    pairs = F.filter(
+        F.zip_with(found, between, lambda m, b: F.struct(m.alias("m"), F.length(b).alias("gap"))), lambda p: p["m"].isNotNull()
+    )
+
+    def within(block: Column) -> Column:
+        """Places of the matches of a block from its start, and its length."""
+        return F.aggregate(
+            block,
+            F.struct(F.lit(0).alias("at"), F.array().cast(MATCH).alias("out")),
+            lambda acc, p: F.struct(
+                (acc["at"] + p["gap"] + F.length(p["m"])).alias("at"),
+                F.concat(acc["out"], F.array(F.struct((acc["at"] + p["gap"]).alias("start"), p["m"].alias("m")))).alias("out"),
+            ),
+        )
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block, lambda x: F.struct((x["start"] + by).alias("start"), x["m"].alias("m")))
+
+    # Every step copies the list so far.  Blocks keep the lists short, also in texts with many thousand matches.
+    blocks = let(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: within(F.slice(p, i, BLOCK))))
     placed = F.aggregate(
-        F.filter(pairs, lambda p: p["m"].isNotNull()),
-        start,
-        lambda acc, p: F.struct(
-            (acc["at"] + p["gap"] + F.length(p["m"])).alias("at"),
-            F.concat(acc["out"], F.array(F.struct((acc["at"] + p["gap"]).alias("start"), p["m"].alias("m")))).alias("out"),
-        ),
-        lambda acc: acc["out"],
+        blocks,
+        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{MATCH}>").alias("out")),
+        lambda acc, b: F.struct((acc["at"] + b["at"]).alias("at"), F.concat(acc["out"], F.array(moved(b["out"], acc["at"]))).alias("out")),
+        lambda acc: F.flatten(acc["out"]),
     )
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast("array<struct<start:int,m:string>>"))
+    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(MATCH))
 
 
 def known_spans(text: Column, rank: int) -> Column:
@@ -193,7 +210,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known kinds, their digest, and all spans."""
     base = F.filter("spans", lambda x: x["rank"] < len(PATTERNS))
     counts = [
-        F.size(F.filter("spans", lambda x, i=rank: x["rank"] == i)).cast("long").alias(f"n_{kind}")
+        F.size(F.filter("spans", lambda x: x["rank"] == rank)).cast("long").alias(f"n_{kind}")
         for rank, (kind, *_) in enumerate(PATTERNS)
     ]
     return find_secrets(read(spark, tables_dir, "documents")).select(
