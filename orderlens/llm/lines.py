@@ -23,8 +23,6 @@ from orderlens.llm.text import let, read, rows_where, words
 from orderlens.session import store
 
 MIN_WORDS = 50
-# Runs of 2^LEVELS lines or more hold MIN_WORDS words, as blank lines don't count.
-LEVELS = MIN_WORDS.bit_length()
 NO_ID = -(1 << 63)
 
 
@@ -83,12 +81,14 @@ def named_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         "key",
         F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("name"), F.size(words(x)).alias("n"))).alias("f0"),
     ).withColumn("b0", F.reverse("f0"))
-    for k in range(1, LEVELS):
+    # Runs of 2^levels lines hold min_words words in any case, as blank lines don't count.
+    levels = min_words.bit_length()
+    for k in range(1, levels):
         first = first.withColumns({f"{side}{k}": _doubled(F.col(f"{side}{k - 1}"), 1 << (k - 1)) for side in "fb"})
     sides = first.select(
         "key",
         F.size("f0").alias("n_lines"),
-        *[_shortest_runs([F.col(f"{side}{k}") for k in range(LEVELS)], min_words).alias(side) for side in "fb"],
+        *[_shortest_runs([F.col(f"{side}{k}") for k in range(levels)], min_words).alias(side) for side in "fb"],
     )
     # Runs that end at a line were found from the end; turn their places round.  Their names are a family of their own.
     turned = F.transform(

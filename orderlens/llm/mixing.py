@@ -8,6 +8,8 @@ than it has.  Documents are then drawn with their cell's probability.
 
 from __future__ import annotations
 
+import warnings
+
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -52,7 +54,7 @@ def rake(cells: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str
     """Add ``rate``, the share of each cell's tokens to draw, to ``cells`` (the margins and ``tokens``).
 
     Aims at ``keep`` of all tokens.  Sweeps end when a whole sweep moves no
-    cell by over 1 %, or after 16.
+    cell by over 1 %, or after 16; then a warning tells that targets are missed.
     """
     start = cells
     for margin in MARGINS:
@@ -70,6 +72,8 @@ def rake(cells: DataFrame, keep: float = KEEP, targets: Mapping[str, Mapping[str
         moved = now.agg(F.max(F.abs(F.col("_weight") - F.col("_before")) / F.col("tokens"))).first()[0]
         if (moved or 0.0) <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"the targets can't all be met: the last sweep still moved a cell by {moved:.0%}")
     return now.select(*MARGINS, "tokens", F.try_divide("_weight", "tokens").alias("rate"))
 
 

@@ -17,7 +17,8 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_SHARE = 0.3
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words, and the languages that they are of.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that it for was as with be by on are this "
     "der die das und zu den von mit dem ist ein eine nicht im sich "
@@ -28,12 +29,16 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A text passes if ``least <= measure <= most`` (None: unbounded)."""
+    """A text passes if ``least <= measure <= most`` (None: unbounded).
+
+    With ``languages``, texts that are known to be in another language pass as well.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
     def passes(self) -> Column:
         value, ok = F.col(self.measure), F.lit(True)
@@ -41,13 +46,15 @@ class Rule:
             ok = ok & (value >= F.lit(self.least))
         if self.most is not None:
             ok = ok & (value <= F.lit(self.most))
+        if self.languages:
+            ok = ok | ~F.coalesce(F.col("lang").isin(*self.languages), F.lit(True))
         return ok
 
 
 RULES = (
     Rule("word_length", "mean_word_chars", least=2.0, most=15.0),
     Rule("symbols", "symbols_per_word", most=0.1),
-    Rule("stop_words", "stop_word_share", least=0.01),
+    Rule("stop_words", "stop_word_share", least=0.01, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "dup_line_share", most=0.5),
 )
 
@@ -108,7 +115,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add the measures, ``base_failed``, ``failed_rules`` and ``kept`` to ``docs``.
+    """Add the measures, ``base_failed``, ``failed_rules`` and ``kept`` to ``docs`` (needs ``text`` and ``lang``).
 
     ``base_failed``: under 20 words, or over 30 % of the words in repeated
     8-word windows.  A NULL, empty or blank text has no words and fails.
@@ -127,10 +134,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass the base test and all rules, columns unchanged."""
-    verdict = judge(docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")), rules)
+    verdict = judge(docs.select("text", "lang", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")), rules)
     return verdict.select(rows_where(F.col("kept")))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+    return judge(read(spark, tables_dir, "documents").select("doc_id", "text", "lang")).drop("text", "lang")

@@ -30,7 +30,7 @@ ODD = [(None, None), (None, "x"), (5, ""), (5, ""), (6, " \n\t"), (7, "one two")
 def test_quality_counts_and_verdict(docs):
     eight = "a b c d e f g h"
     rows = [(1, prose(1, 100)), (2, f"{eight} {eight} " + prose(2, 20)), (3, "same line\nsame line\n\nother #x"), (4, "| # " * 40)]
-    got = {r.doc_id: r for r in judge(docs(rows).select("doc_id", "text")).collect()}
+    got = {r.doc_id: r for r in judge(docs(rows).select("doc_id", "text", "lang")).collect()}
     assert (got[1].n_words, got[1].n_repeat_words, got[1].base_failed, got[1].kept) == (100, 0, False, True)
     assert (got[2].n_words, got[2].n_repeat_words, got[2].base_failed) == (36, 16, True)
     assert (got[3].n_dup_lines, got[3].n_symbols, got[3].word_chars) == (1, 1, 23)
@@ -38,6 +38,13 @@ def test_quality_counts_and_verdict(docs):
     assert keep_good(docs(rows)).collect() == docs(rows).where("doc_id = 1").collect()
 
 
+def test_stop_words_only_count_in_languages_that_have_a_list(spark):
+    plain = " ".join(f"слово{i}" for i in range(40))
+    rows = [(lang, plain) for lang in ("ru", "en", None)]
+    kept = {r.lang: r.kept for r in judge(spark.createDataFrame(rows, "lang string, text string")).collect()}
+    assert kept == {"ru": True, "en": False, None: False}
+
+
 @pytest.mark.parametrize("operator", [keep_good, drop_repeats, drop_near_duplicates, draw_mix])
 def test_odd_and_missing_rows_keep_their_columns(docs, operator):
     assert operator(docs([])).count() == 0
@@ -55,6 +62,14 @@ def test_later_copies_of_passages_go(docs):
     assert left == {1: rows[0][1], 2: "second\n", 4: "first\nend", None: None}
 
 
+def test_the_least_length_of_passages_is_a_choice(docs):
+    passage = "\n".join(prose(10 + i, 2) for i in range(75))
+    rows = [(1, f"first\n{passage}"), (2, f"{passage}\nlast")]
+    for least, removed in ((10, 75), (150, 75), (151, 0)):
+        marked = {r.doc_id: len(r.removed_lines) for r in mark_repeats(docs(rows), least).collect()}
+        assert marked == {1: 0, 2: removed}
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rng, rows = random.Random(9), []
     for group in range(12):
