@@ -83,7 +83,7 @@ def write_records(records: DataFrame, path: str, run: int | None = None) -> None
 
 
 def write_report_views(records: DataFrame, path: str, run: int | None = None) -> None:
-    """Per run: the summary report and one report per type present.
+    """Per run: the summary report and one report per type present.  ``records`` are stored ones.
 
     CSV with the report titles as header, one folder per sheet and run, rows
     in report order (type order, file name, doc id).  Runs with no records
@@ -93,7 +93,11 @@ def write_report_views(records: DataFrame, path: str, run: int | None = None) ->
     recs = records.where(F.col("run_id").isNotNull() & F.col("change_type").isNotNull()).select(
         "*", type_rank().alias("_rank"), F.col("file_name").alias("_file"), F.col("doc_id").alias("_doc")
     )
-    views = [("SUMMARY", None, summary_view(recs))] + [(t, t, category_view(recs, t)) for t in TYPE_ORDER]
+    views = [("SUMMARY", None, summary_view(recs))] + [
+        # A plain filter, which reads only that type's partitions of stored records.
+        (t, t, category_view(recs.where(F.col("change_type") == t), t))
+        for t in TYPE_ORDER
+    ]
 
     def write(view_spec) -> None:
         key, change_type, view = view_spec
