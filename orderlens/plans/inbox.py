@@ -64,7 +64,7 @@ def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) ->
     return archive.process_documents(routed, ledger.where(F.col("run_id") < run))
 
 
-def _process_once(files: DataFrame, ledger: DataFrame, run_id: int, decoder=None) -> DataFrame:
+def process_once(files: DataFrame, ledger: DataFrame, run_id: int, decoder=None) -> DataFrame:
     """The stored result of ``process_files``, so that reports and callers don't decode the files again."""
     processed = process_files(files, ledger, run_id, decoder)
     return store(processed.select(*RECORD_COLUMNS, "modification_time", *INBOX_FLAGS), "processed-files")
@@ -126,7 +126,7 @@ def process_inbox_batch(
     ledger = read_table(spark, base_dir, "archive_ledger")
     run = default_run_id(ledger) if run_id is None else run_id
     files = scan(read_table(spark, base_dir, "inbox_files"), folder)
-    processed = _process_once(files, ledger, run)
+    processed = process_once(files, ledger, run)
     write_run_outputs(spark, processed, job_dir(spark, "process_inbox_batch", base_dir), run)
     return processed.select(*INBOX_OUTPUT_COLUMNS)
 
@@ -149,6 +149,6 @@ def process_folder(
     listed = read_inbox_folder(spark, folder)
     files = scan(listed, qualified_path(spark, folder))
     files = files.withColumn("file_id", F.xxhash64("path"))
-    processed = _process_once(files, ledger, run_id, decoder)
+    processed = process_once(files, ledger, run_id, decoder)
     write_run_outputs(spark, processed, out_dir, run_id)
     return processed.select(*INBOX_OUTPUT_COLUMNS)

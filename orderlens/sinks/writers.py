@@ -54,8 +54,10 @@ def write_runs(
 
     With ``run``, ``df`` is all that the run ``run`` has: its folder is
     replaced as a whole, also where partitions or all rows of an earlier
-    attempt are gone.  A run that never had rows gets no folder.
+    attempt are gone.  A run that never had rows gets no folder.  One run has few
+    partitions, so adaptive execution may choose the number of writers by size.
     """
+    writers = [_write_partitions(df)] if run is None else []
     if run is not None:
         path = f"{path}/run_id={run}"
         if df.isEmpty() and not is_dir(df.sparkSession, path):
@@ -65,7 +67,7 @@ def write_runs(
     clustered = df
     if keys:
         clustered = (
-            df.repartitionByRange(_write_partitions(df), *keys).sortWithinPartitions(*keys).drop(*sort_cols)
+            df.repartitionByRange(*writers, *keys).sortWithinPartitions(*keys).drop(*sort_cols)
         )
     (
         clustered.write.mode("overwrite")

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.operators import downloads as dl
 from orderlens.operators.documents import order_records, parse_documents
 from orderlens.operators.insights import outcome
-from orderlens.plans.inbox import INBOX_OUTPUT_COLUMNS, default_run_id, process_files, write_run_outputs
+from orderlens.plans.inbox import INBOX_OUTPUT_COLUMNS, default_run_id, process_once, write_run_outputs
 from orderlens.session import is_dir, job_dir
 from orderlens.sources.inbox import DEFAULT_INBOX, scan_documents
 from orderlens.sources.tables import read_table, table_path, table_schema
 
+# Stored bytes that one batch of a stream takes at most, though always one file.
+BATCH_BYTES = 1 << 30
 STREAM_RECORD_COLUMNS = ["doc_id", "run_id", "file_name", "site", "order_code", "change_type", "reject_reason"]
 
 
@@ -21,11 +23,15 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int |
     """Read a stored table as a stream of new files, with its fixed schema.
 
     A table stored as a folder is watched directly; a single file is picked
-    out of its parent folder by name.  Files are taken oldest first.
+    out of its parent folder by name.  Files are taken oldest first.  A batch
+    takes all that wait, up to ``BATCH_BYTES`` or ``max_files``: every batch has
+    fixed costs, so their number must not follow the number of files.
     """
     reader = spark.readStream.schema(table_schema(spark, base_dir, name))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     path = table_path(base_dir, name)
     if is_dir(spark, path):
         return reader.parquet(path)
@@ -197,9 +203,7 @@ def start_inbox(
             filed = ledger.select("run_id", "site", "status", "file_name").unionByName(
                 own.withColumn("run_id", F.col("run_id").cast("bigint"))
             )
-        processed = process_files(listed, filed, run).persist()
-        write_run_outputs(spark, processed, out, run)
-        processed.unpersist()
+        write_run_outputs(spark, process_once(listed, filed, run), out, run)
 
     return (
         files.writeStream.foreachBatch(handle)
@@ -219,7 +223,7 @@ def kept_first_run(spark: SparkSession, ledger: DataFrame, folder: str, checkpoi
     return spark.read.schema("run_id long").parquet(folder).first()["run_id"]
 
 
-def process_inbox_stream(spark: SparkSession, base_dir: str, max_files: int | None = 1) -> DataFrame:
+def process_inbox_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Inbox files processed incrementally, one run per batch; returns all outcomes."""
     out = job_dir(spark, "process_inbox_stream", base_dir)
     ledger = read_table(spark, base_dir, "archive_ledger")

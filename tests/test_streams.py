@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.documents import order_records, parse_documents
 from orderlens.plans.inbox import INBOX_OUTPUT_COLUMNS, process_files
+from orderlens.session import job_dir
+from orderlens.sinks.writers import write_runs
 from orderlens.sources.inbox import scan_documents
+from orderlens.streaming import jobs
 from orderlens.streaming.jobs import (
     current_store,
     daily_outcome_counts,
@@ -90,3 +93,57 @@ def test_inbox_stream_equals_batch(spark, odd_dir, scratch_dir):
     assert _rows(got, INBOX_OUTPUT_COLUMNS) == _rows(batch, INBOX_OUTPUT_COLUMNS)
     runs = [r.run_id for r in got.select("run_id").distinct().collect()]
     assert len(runs) >= 2 and min(runs) == first_run
+
+
+def _batches(spark, job, tables):
+    return len([name for name in os.listdir(f"{job_dir(spark, job, tables)}/checkpoint/commits") if name.isdigit()])
+
+
+def _add_files(df, table, count):
+    """Spread ``df`` over so many files of the table, each written on its own."""
+    for part in range(count):
+        df.where(F.col(df.columns[0]) % count == part).coalesce(1).write.mode("append").parquet(table)
+
+
+def _documents(spark, first, last):
+    text = F.concat(F.lit("Order No.\n A12 345678\nLocationA\nOPEN BRL 1,"), F.lpad(F.col("id").cast("string"), 2, "0"))
+    return spark.range(first, last).select(
+        F.col("id").alias("doc_id"),
+        F.lit(1).cast("long").alias("run_id"),
+        F.format_string("P%d_A.pdf", "id").alias("file_name"),
+        F.timestamp_seconds("id").alias("received_at"),
+        F.when(F.col("id") % 4 != 0, text).alias("text"),
+    )
+
+
+def _inbox_files(spark, first, last):
+    docs = _documents(spark, first, last)
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    return docs.select(
+        F.col("doc_id").alias("file_id"),
+        F.concat(F.lit("file:/srv/orders/inbox/"), "file_name").alias("path"),
+        F.col("received_at").alias("modification_time"),
+        F.length(content).cast("long").alias("length"),
+        content.alias("content"),
+    )
+
+
+def test_waiting_inbox_files_are_one_run(spark, scratch_dir):
+    entries = [(7, "LocationA", "Processados", "P1_A.pdf", None)]
+    ledger = spark.createDataFrame(entries, "run_id long, site string, status string, file_name string, filed_at timestamp")
+    ledger.write.parquet(f"{scratch_dir}/archive_ledger.parquet")
+    _add_files(_inbox_files(spark, 0, 12), f"{scratch_dir}/inbox_files.parquet", 4)
+    got = jobs.process_inbox_stream(spark, scratch_dir)
+    assert _batches(spark, "process_inbox_stream", scratch_dir) == 1
+    assert _rows(got, ["file_name"]) == sorted((f"P{i}_A.pdf",) for i in range(12))
+    assert _rows(got.where("existing"), ["file_name"]) == [("P1_A.pdf",)]
+    _add_files(_inbox_files(spark, 12, 16), f"{scratch_dir}/inbox_files.parquet", 2)
+    assert jobs.process_inbox_stream(spark, scratch_dir).count() == 16
+    assert _batches(spark, "process_inbox_stream", scratch_dir) == 2
+
+
+def test_a_small_run_is_written_to_one_file(spark, scratch_dir):
+    rows = spark.range(500).select(F.lit(3).alias("run_id"), "id")
+    write_runs(rows, scratch_dir, tiebreak=("id",), run=3)
+    assert len([name for name in os.listdir(f"{scratch_dir}/run_id=3") if name.startswith("part-")]) == 1
+    assert spark.read.parquet(scratch_dir).count() == 500
