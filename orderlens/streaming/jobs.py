@@ -82,7 +82,7 @@ def read_order_records(spark: SparkSession, out: str, schema) -> DataFrame:
     return result
 
 
-def order_records_stream(spark: SparkSession, base_dir: str, max_files: int | None = 1) -> DataFrame:
+def order_records_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Records of ``order_docs`` extracted as a stream; returns everything stored so far."""
     out = job_dir(spark, "order_records_stream", base_dir)
     docs = stream_table(spark, base_dir, "order_docs", max_files)

@@ -147,3 +147,18 @@ def test_a_small_run_is_written_to_one_file(spark, scratch_dir):
     write_runs(rows, scratch_dir, tiebreak=("id",), run=3)
     assert len([name for name in os.listdir(f"{scratch_dir}/run_id=3") if name.startswith("part-")]) == 1
     assert spark.read.parquet(scratch_dir).count() == 500
+
+
+def test_waiting_documents_are_one_batch_of_records(spark, scratch_dir):
+    _add_files(_documents(spark, 0, 12), f"{scratch_dir}/order_docs.parquet", 4)
+    got = jobs.order_records_stream(spark, scratch_dir)
+    assert _batches(spark, "order_records_stream", scratch_dir) == 1
+    assert _rows(got, ["doc_id"]) == [(i,) for i in range(12)]
+
+
+def test_large_tables_are_read_in_several_batches(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    _add_files(_documents(spark, 0, 12), f"{scratch_dir}/order_docs.parquet", 3)
+    got = jobs.order_records_stream(spark, scratch_dir)
+    assert _batches(spark, "order_records_stream", scratch_dir) == 3
+    assert _rows(got, ["doc_id"]) == [(i,) for i in range(12)]
