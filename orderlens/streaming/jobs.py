@@ -122,7 +122,7 @@ def start_daily_outcomes(docs: DataFrame, out: str, checkpoint: str) -> Streamin
     )
 
 
-def daily_outcomes_stream(spark: SparkSession, base_dir: str, max_files: int | None = 1) -> DataFrame:
+def daily_outcomes_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Daily outcome counts kept current while documents stream in."""
     out = job_dir(spark, "daily_outcomes_stream", base_dir)
     docs = stream_table(spark, base_dir, "order_docs", max_files)
@@ -163,7 +163,7 @@ def current_store(store_log: DataFrame) -> DataFrame:
     return store_log.groupBy("file_name").agg(best.alias("_b")).select("file_name", "_b.fetch_seq", "_b.content")
 
 
-def fetch_outcomes_stream(spark: SparkSession, base_dir: str, max_files: int | None = 1) -> DataFrame:
+def fetch_outcomes_stream(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
     """Stream download attempts into report rows and the body store; returns the store."""
     out = job_dir(spark, "fetch_outcomes_stream", base_dir)
     fetches = stream_table(spark, base_dir, "fetches", max_files)

@@ -162,3 +162,10 @@ def test_large_tables_are_read_in_several_batches(spark, scratch_dir, monkeypatc
     got = jobs.order_records_stream(spark, scratch_dir)
     assert _batches(spark, "order_records_stream", scratch_dir) == 3
     assert _rows(got, ["doc_id"]) == [(i,) for i in range(12)]
+
+
+def test_waiting_documents_are_counted_in_one_batch(spark, scratch_dir):
+    _add_files(_documents(spark, 0, 12), f"{scratch_dir}/order_docs.parquet", 4)
+    got = jobs.daily_outcomes_stream(spark, scratch_dir)
+    assert _batches(spark, "daily_outcomes_stream", scratch_dir) == 1
+    assert sorted((r.outcome, r.documents) for r in got.collect()) == [("NEW_ORDER", 9), ("undecodable", 3)]
