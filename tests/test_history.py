@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import archive, history, insights
 from orderlens.operators.asof import last_known
+from orderlens.plans import history as plans
 from orderlens.plans.archive import file_documents
 from orderlens.plans.history import merge_documents
 from orderlens.sinks.keyed import KeyedTable
@@ -98,6 +99,21 @@ def test_closed_orders_meet_the_last_agreed_price(spark):
     assert all(got[i] == pytest.approx(expected[i]) for i in got)
 
 
+def test_price_audit_reads_each_document_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(change_type):
+        read.add(1)
+        return change_type
+
+    df = records(spark, 60, seed=5)
+    monkeypatch.setattr(plans, "records_with_arrival", lambda *_: df.withColumn("change_type", counted("change_type")))
+    got = plans.closed_order_price_audit(spark, "").collect()
+    assert got and set(got) == set(history.closed_order_price_audit(df).collect())
+    assert read.value == 60
+
+
 def test_every_gap_is_found(spark):
     df, known, seen, expected = records(spark, 300, seed=3), {}, set(), {}
     for r in in_order(df):
