@@ -44,13 +44,12 @@ def decode_documents(spark: SparkSession, base_dir: str, folder: str = DEFAULT_I
     return decode(files).select("file_id", "file_name", "text", "undecodable")
 
 
-def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) -> DataFrame:
-    """Process listed files as one run: decode, extract, route, flag existing files.
+def route_files(files: DataFrame, run_id, decoder=None) -> DataFrame:
+    """Decode listed files, extract their records and say where each is filed.
 
     ``files`` has ``file_id``, ``file_name``, ``modification_time`` and
-    ``content``; ``run_id`` is a Column or value.  Existing is decided against
-    ledger rows of earlier runs.  ``decoder`` maps file bytes to page texts
-    (default: UTF-8 text with form feeds between pages).
+    ``content``; ``run_id`` is a Column or value.  ``decoder`` maps file bytes to
+    page texts (default: UTF-8 text with form feeds between pages).
     """
     run = run_id if not isinstance(run_id, int) else F.lit(run_id)
     docs = decode(files, decoder).select(
@@ -60,13 +59,26 @@ def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) ->
         "text",
         "modification_time",
     )
-    routed = archive.route_documents(parse_documents(docs))
-    return archive.process_documents(routed, ledger.where(F.col("run_id") < run))
+    return archive.route_documents(parse_documents(docs))
+
+
+def process_files(files: DataFrame, ledger: DataFrame, run_id, decoder=None) -> DataFrame:
+    """Process listed files as one run: decode, extract, route, flag existing files.
+
+    The arguments are those of ``route_files``.  Existing is decided against
+    ledger rows of earlier runs.
+    """
+    return archive.process_documents(route_files(files, run_id, decoder), ledger.where(F.col("run_id") < run_id))
 
 
 def process_once(files: DataFrame, ledger: DataFrame, run_id: int, decoder=None) -> DataFrame:
-    """The stored result of ``process_files``, so that reports and callers don't decode the files again."""
-    processed = process_files(files, ledger, run_id, decoder)
+    """The stored result of ``process_files``, so that reports and callers don't decode the files again.
+
+    The flags compare every route with all others, so the routed records are
+    stored first and each file is decoded and parsed once.
+    """
+    routed = route_files(files, run_id, decoder).select(*RECORD_COLUMNS, "modification_time", "folder", "status")
+    processed = archive.process_documents(store(routed, "routed-files"), ledger.where(F.col("run_id") < run_id))
     return store(processed.select(*RECORD_COLUMNS, "modification_time", *INBOX_FLAGS), "processed-files")
 
 
